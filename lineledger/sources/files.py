@@ -34,18 +34,26 @@ def export_csv(df: DataFrame, path: str) -> None:
         df.select(*as_text).write.mode("errorifexists")
         .option("header", True).option("escape", '"').option("quoteAll", False)
         .option("emptyValue", '""').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
 
 
+# Stands in for a quoted empty cell while reading, so it is told apart from an empty (NULL) cell.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV as text, match headers by trimmed lower-case name, cast by ``schema``.
 
-    Cells that do not cast become NULL (``try_cast``); keys and zips declared as strings stay text.
+    An empty cell is NULL and a quoted empty cell ("") an empty string. Cells that do not cast
+    become NULL (``try_cast``); keys and zips declared as strings stay text.
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8").option("inferSchema", False).csv(path)
     )
     by_name = {c.strip().lower(): c for c in raw.columns}
@@ -56,6 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.col(f"`{src}`")
+        text = F.when(text == _EMPTY_MARK, F.lit("")).otherwise(text)
         if isinstance(field.dataType, T.TimestampType):
             parsed = F.try_to_timestamp(text)
         else:
