@@ -12,6 +12,15 @@ from lineledger.functions.names import normalize_names
 DEFAULT_BATCH_ID = "day1_initial"
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than ``min_partitions`` (e.g. one big
+    single-row-group export file) so the cleaning work uses every core. A landing folder
+    with many files already has enough splits and is left as it is (no extra shuffle)."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its cleaned snake_case name (collisions get _1, _2, ...)."""
     return df.toDF(*normalize_names(df.columns))

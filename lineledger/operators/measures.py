@@ -86,6 +86,23 @@ class Slicer:
     include: tuple | None = None
     exclude: tuple | None = None
 
+    def date_key_condition(self, fact: str) -> Column | None:
+        """The same year slicer stated on the fact's yyyyMMdd key, so Parquet can skip row groups.
+
+        Equivalent to the label filter because the calendar holds every date a key can name.
+        """
+        if self.label != "year" or (self.include is None and self.exclude is None):
+            return None
+        key = F.col(LABELS["year"][1])
+        years = self.include if self.include is not None else self.exclude
+        within = None
+        for y in years:
+            r = key.between(int(y) * 10000 + 101, int(y) * 10000 + 1231)
+            within = r if within is None else within | r
+        if self.include is not None:
+            return within
+        return key.isNull() | ~within
+
     def condition(self) -> Column:
         c = F.col(self.label)
         if self.include is not None:
@@ -141,6 +158,9 @@ class Star:
             right = d.select(F.col(pk).cast(key_type).alias(fk), *[F.col(c).alias(l) for c, l in cols])
             df = df.join(right, fk, "left")
         for s in slicers:
+            key_filter = s.date_key_condition(fact)
+            if key_filter is not None:
+                df = df.filter(key_filter)
             df = df.filter(s.condition())
         return df
 

@@ -32,7 +32,9 @@ INPUTS = ["order_lines_raw", "text_fixes", "text_fix_updates"]
 
 def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
     return {
-        "bronze": lambda w: bronze_ops.bronze(w.source("order_lines_raw"), w.batch_id, w.ingest_ts),
+        "bronze": lambda w: bronze_ops.bronze(
+            bronze_ops.spread(w.source("order_lines_raw"), w.spark.sparkContext.defaultParallelism),
+            w.batch_id, w.ingest_ts),
         "text_fixes": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[0],
         "text_fixes_quarantine": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[1],
         "silver": lambda w: silver_chain(w.table("bronze"), w.table("text_fixes")),

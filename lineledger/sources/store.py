@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,12 +85,13 @@ class TableStore:
         """Write ``df`` as a new version of ``name`` and commit it; return the written table."""
         run_id = run_id or new_run_id()
         path = f"{self.root}/{name}/run={run_id}"
-        writer = df.write.mode("errorifexists")
+        rows = Observation(f"rows_{name}")
+        writer = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        count = int(rows.get["n"])
         written = self.spark.read.parquet(path)
-        count = written.count()
         entry = self.spark.createDataFrame(
             [(name, run_id, path, count, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             LOG_SCHEMA,
