@@ -76,6 +76,14 @@ lines AS (
          s.days_for_shipping_real - s.days_for_shipment_scheduled AS shipping_days_variance,
          s.late_delivery_risk, s.delivery_status, s.order_date, s.ship_date,
          year(s.order_date) AS year, strftime(s.order_date, '%Y-%m') AS year_month,
+         strftime(s.ship_date, '%Y-%m') AS ship_year_month,
+         CASE WHEN round(s.order_item_discount_rate, 4) = 0 THEN 1
+              WHEN round(s.order_item_discount_rate, 4) > 0 AND round(s.order_item_discount_rate, 4) <= 0.05 THEN 2
+              WHEN round(s.order_item_discount_rate, 4) > 0.05 AND round(s.order_item_discount_rate, 4) <= 0.10 THEN 3
+              WHEN round(s.order_item_discount_rate, 4) > 0.10 AND round(s.order_item_discount_rate, 4) <= 0.15 THEN 4
+              WHEN round(s.order_item_discount_rate, 4) > 0.15 AND round(s.order_item_discount_rate, 4) <= 0.20 THEN 5
+              WHEN round(s.order_item_discount_rate, 4) > 0.20 AND round(s.order_item_discount_rate, 4) <= 0.25 THEN 6
+         END AS discount_band_key,
          ch.market, ch.order_region, ch.ch_mode AS shipping_mode,
          s.category_id, cat.category_name, dept.department_name, prod.product_name, cust.customer_segment
   FROM silver s
