@@ -8,6 +8,8 @@ wins - an associative max, so it combines map-side and survives a hot key.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,24 +19,42 @@ from lineledger.functions.keys import surrogate_key
 from lineledger.functions.times import date_key, parse_timestamp
 
 
+def line_rank(ts: F.Column, tie: F.Column) -> F.Column:
+    """Lexicographic (has time, time, tie id) packed into one decimal(38,0), NULL time lowest.
+
+    Seconds since 1970 (shifted to be non-negative) take 12 digits and the id (shifted) 20, so
+    the packing keeps the order exactly for second-precision times. A fixed-width decimal keeps
+    the aggregation hash-based instead of sort-based.
+    """
+    d = "decimal(38,0)"
+
+    def big(n: int) -> F.Column:
+        return F.lit(Decimal(n)).cast(d)
+
+    has_ts = F.when(ts.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast(d)
+    secs = F.coalesce(F.unix_seconds(ts) + F.lit(300_000_000_000), F.lit(0)).cast(d)
+    ident = F.coalesce(tie.cast(d) + big(10 ** 19), big(0))
+    return (has_ts * big(10 ** 32) + secs * big(10 ** 20) + ident).cast(d)
+
+
 def latest_per_key(df: DataFrame, key: str | list[str], values: dict[str, object],
                    ts: str = "order_ts", tie: str = "order_item_id") -> DataFrame:
     """One row per non-null key with the values of its latest line (ts NULL last, then highest tie).
 
-    The whole value tuple takes part in the max, so even exact ties are resolved the same way
-    on every run and partitioning.
+    Two steps: a hash aggregation to one row per distinct (key, values) with the best rank of
+    its lines - this pass sees every line and combines map-side - then, over that small set, the
+    values with the highest rank (ties broken by the values, so every run picks the same row).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    payload = F.struct(*[F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for n, c in values.items()])
-    order = F.struct(
-        F.col(ts).isNotNull().alias("_has_ts"), F.col(ts).alias("_ts"), F.col(tie).alias("_tie"),
-        payload.alias("_v"),
-    )
+    cols = {n: (F.col(c) if isinstance(c, str) else c) for n, c in values.items()}
     keyed = df.filter(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
-    return (
-        keyed.groupBy(*keys).agg(F.max(order).alias("_m"))
-        .select(*keys, *[F.col(f"_m._v.{n}").alias(n) for n in values])
+    combos = (
+        keyed.select(*keys, *[c.alias(f"_v_{n}") for n, c in cols.items()],
+                     line_rank(F.col(ts), F.col(tie)).alias("_rank"))
+        .groupBy(*keys, *[f"_v_{n}" for n in cols]).agg(F.max("_rank").alias("_rank"))
     )
+    best = F.max(F.struct(F.col("_rank"), F.struct(*[F.col(f"_v_{n}").alias(n) for n in cols]).alias("_v")))
+    return combos.groupBy(*keys).agg(best.alias("_m")).select(*keys, *[F.col(f"_m._v.{n}").alias(n) for n in cols])
 
 
 def geo_key() -> F.Column:
