@@ -132,6 +132,59 @@ def apply_text_fixes(df: DataFrame, corrections: DataFrame) -> DataFrame:
     return out.withColumns(keys)
 
 
-def silver(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The whole Silver chain as one lazy plan: v1 types, v2 standardisation, v3 repairs."""
-    return apply_text_fixes(standardize_columns(typed_lines(bronze)), corrections)
+def text_dictionary(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every distinct raw value of the keyed text columns with its std, key, clean and clean_key forms.
+
+    Places, markets and modes repeat across millions of lines but have few distinct spellings,
+    so the regular expressions run once per spelling here instead of once per line. The raw
+    values are de-duplicated map-side before anything is shuffled.
+    """
+    pairs = bronze.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in KEYED
+    ])).alias("p")).select("p.*").distinct()
+    raw = F.col("raw")
+    std = F.when(F.col("column_name").isin(*ZIPS), raw).otherwise(standardize(raw))
+    key = (
+        F.when(F.col("column_name").isin(*COUNTRIES), canonical_country_key(F.col("std")))
+        .when(F.col("column_name").isin(*ZIPS), canonical_key(F.col("std"), null_as_empty=True))
+        .otherwise(canonical_key(F.col("std")))
+    )
+    field = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(f)) for c, f in REPAIRED.items()])
+    fixes = bounded_broadcast(
+        corrections.groupBy(F.col("field").alias("_fix_field"), F.col("bad_value").alias("_bad"))
+        .agg(F.max("good_value").alias("_good"))
+    )
+    d = pairs.withColumn("std", std).withColumn("key", key).withColumn("_field", field)
+    d = d.join(fixes, (d["_field"] == fixes["_fix_field"]) & (d["std"] == fixes["_bad"]), "left")
+    clean = F.when(F.col("_field").isNotNull(), F.coalesce(F.col("_good"), F.col("std")))
+    d = d.select("column_name", "raw", "std", "key", clean.alias("clean"))
+    clean_key = F.when(F.col("column_name").isin(*COUNTRIES), canonical_country_key(F.col("clean"))) \
+        .when(F.col("column_name").isin(*REPAIRED), canonical_key(F.col("clean")))
+    return d.withColumn("clean_key", clean_key)
+
+
+def dictionary_lookup(df: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Silver v2 and v3 text columns attached from the text dictionary (broadcast lookups)."""
+    out = df
+    for c in KEYED:
+        entry = dictionary.filter(F.col("column_name") == c)
+        cols = [F.col("raw").alias(f"_raw_{c}"), F.col("std").alias(f"{c}_std"), F.col("key").alias(f"{c}_key")]
+        if c in REPAIRED:
+            cols += [F.col("clean").alias(f"{c}_clean"), F.col("clean_key").alias(f"{c}_clean_key")]
+        right = F.broadcast(entry.select(*cols))
+        out = out.join(right, out[c].eqNullSafe(right[f"_raw_{c}"]), "left").drop(f"_raw_{c}")
+    return out
+
+
+def silver(bronze: DataFrame, corrections: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """The whole Silver chain as one lazy plan: v1 types, v2 standardisation, v3 repairs.
+
+    With a ``dictionary`` (see ``text_dictionary``; the caller checks it is small enough to
+    broadcast) the text forms are looked up per line; without one they are computed per line.
+    """
+    typed = typed_lines(bronze)
+    if dictionary is not None:
+        derived = ([f"{c}_std" for c in STANDARDISED] + [f"{z}_std" for z in ZIPS] + [f"{c}_key" for c in KEYED]
+                   + [f"{c}_clean" for c in REPAIRED] + [f"{c}_clean_key" for c in REPAIRED])
+        return dictionary_lookup(typed, dictionary).select(*typed.columns, *derived)
+    return apply_text_fixes(standardize_columns(typed), corrections)

@@ -23,11 +23,15 @@ from lineledger.operators import enrich, star
 from lineledger.operators.corrections import upsert
 from lineledger.operators.measures import Star
 from lineledger.operators.silver import silver as silver_chain
+from lineledger.operators.silver import text_dictionary
 from lineledger.schemas import ENRICHED_TABLES, GOLD_TABLES, assert_contract, has_contract
 from lineledger.sources.files import read_source
 from lineledger.sources.store import TableStore, work_root
 
 INPUTS = ["order_lines_raw", "text_fixes", "text_fix_updates"]
+# Largest text dictionary (distinct spellings of all keyed columns) looked up by broadcast;
+# beyond it Silver computes the text forms per line instead.
+DICTIONARY_BROADCAST_ROWS = 2_000_000
 
 
 def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
@@ -37,7 +41,10 @@ def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
             w.batch_id, w.ingest_ts),
         "text_fixes": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[0],
         "text_fixes_quarantine": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[1],
-        "silver": lambda w: silver_chain(w.table("bronze"), w.table("text_fixes")),
+        "text_dictionary": lambda w: text_dictionary(w.table("bronze"), w.table("text_fixes")),
+        "silver": lambda w: silver_chain(
+            w.table("bronze"), w.table("text_fixes"),
+            w.table("text_dictionary") if w.row_count("text_dictionary") <= DICTIONARY_BROADCAST_ROWS else None),
         "dim_date": lambda w: star.dim_date(w.table("silver")),
         "dim_customer": lambda w: star.dim_customer(w.table("silver")),
         "dim_product": lambda w: star.dim_product(w.table("silver")),
@@ -59,7 +66,7 @@ def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
 
 
 BUILDERS = _builders()
-SILVER_TABLES = ["bronze", "text_fixes", "text_fixes_quarantine", "silver"]
+SILVER_TABLES = ["bronze", "text_fixes", "text_fixes_quarantine", "text_dictionary", "silver"]
 ALL_TABLES = SILVER_TABLES + GOLD_TABLES + ENRICHED_TABLES
 
 _OPEN: dict[tuple[int, str, str], "Warehouse"] = {}
