@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineledger.functions.arith import nullif_zero, safe_div
-from lineledger.operators.measures import Slicer, Star
+from lineledger.operators.measures import Scenario, Slicer, Star, Want, summarize
+
+# Month windows ending at the output month: offsets of the line's month that reach it.
+PERIOD_SPANS = {"current": 1, "rolling_3m": 3, "rolling_12m": 12, "ytd": 12, "last_year": 1}
 
 
 def month_index(month_sort: Column) -> Column:
@@ -115,3 +118,46 @@ def daily_to_date(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
     ytd = Window.partitionBy("year").orderBy("date").rowsBetween(*upto)
     return df.select("date", "net_sales", F.sum("net_sales").over(mtd).alias("net_sales_mtd"),
                      F.sum("net_sales").over(ytd).alias("net_sales_ytd"))
+
+
+class PeriodStar(Star):
+    """A star whose lines carry ``period_month``: every calendar month whose window holds the line.
+
+    A line dated in month m belongs to the windows of months m .. m + span - 1 (year-to-date
+    windows stop at December; last year's value of month m + 12 is month m). Grouping by
+    ``period_month`` therefore evaluates any measure - distinct counts included - over the
+    window, because each output month sees exactly the lines of its window, once.
+    """
+
+    def __init__(self, base: Star, period: str):
+        super().__init__(base._table, base._row_count, base.broadcast_rows)
+        if period not in PERIOD_SPANS:
+            raise ValueError(f"unknown period {period!r}; choose one of {sorted(PERIOD_SPANS)}")
+        self.period = period
+
+    def lines(self, fact, labels=(), slicers=(), columns=None):
+        labels = [l for l in labels if l != "period_month"]
+        df = super().lines(fact, [*labels, "month_sort"], slicers,
+                           columns=None if columns is None else list(columns))
+        df = df.filter(F.col("month_sort").isNotNull()).withColumn("_m", month_index(F.col("month_sort")))
+        span = PERIOD_SPANS[self.period]
+        df = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
+        shift = F.lit(12) if self.period == "last_year" else F.col("_k")
+        out = F.col("_m") + shift
+        if self.period == "ytd":
+            df = df.filter((out / 12).cast("int") == (F.col("_m") / 12).cast("int"))
+        month = F.format_string("%04d-%02d", (out / 12).cast("int"), out % 12 + 1)
+        return df.withColumn("period_month", month).drop("_m", "_k")
+
+
+def over_period(star: Star, period: str, by: Iterable[str] = (), slicers: Iterable[Slicer] = (),
+                scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
+    """Any ``summarize`` measure per calendar month (``period_month``) over the chosen window.
+
+    Periods: current, rolling_3m, rolling_12m, ytd and last_year (the same month a year before).
+    Slicers on dates other than the window are applied to the lines first. Only months of the
+    calendar are returned.
+    """
+    months = calendar_months(star).select(F.col("year_month").alias("period_month"))
+    s = summarize(PeriodStar(star, period), ["period_month", *by], slicers=slicers, scenario=scenario, want=want)
+    return s.join(F.broadcast(months), "period_month", "left_semi")
