@@ -251,36 +251,45 @@ def _fulfilment_order_level(star: Star, by: list[str], slicers) -> DataFrame:
     return lines.groupBy(*_gkeys(by), "order_id").agg(*aggs).withColumn("_in_ful", F.lit(True))
 
 
-def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = (),
-              scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
-    """Measures per group of ``by`` labels under ``slicers`` and ``scenario``.
+# Order-level parts and how they combine when order-level rows are rolled up to a coarser group.
+_SUM_PARTS = ["net_sales", "gross_sales", "profit", "quantity", "discount_amount", "_rate_sum", "_rate_n",
+              "_freight_units", "_moq_lines", "_real_sum", "_real_n", "_sched_sum", "_sched_n", "_var_sum",
+              "_var_n", "_depth_sum", "_depth_n"]
+_FLAG_PARTS = ["_in_sales", "_in_ful", "_has_late", "_has_on_time", "_has_late3"]
 
-    Output columns: the labels, then (as requested by ``want``) gross_sales, net_sales, profit,
-    quantity, discount_amount, orders, effective_discount_rate, avg_discount_rate,
-    gross_margin_pct, aov, avg_unit_price, profit_per_order, units_per_order, handling_cost,
-    freight_cost, moq_penalty, total_cts, cts_pct, net_commercial_margin,
-    net_commercial_margin_pct, base_rebate, rebate_accrual, fulfilment_orders, late_orders,
-    on_time_orders, late_rate, on_time_rate, avg_days_real, avg_days_scheduled, avg_variance,
-    shipping_gap, avg_late_days, pct_orders_late_3plus, revenue_at_risk_est,
-    revenue_at_risk_late_sla, sla_penalty, true_net_profit, order_items, active_customers.
-    """
-    by = list(by)
-    slicers = list(slicers)
-    want = want or Want()
+
+def order_level(star: Star, by: list[str], slicers, scenario: Scenario, want: Want) -> tuple[DataFrame, bool, bool]:
+    """One row per (group, order_id) with both facts' partial measures; also says which facts took part."""
     gk = [f"_g{i}" for i in range(len(by))]
     use_ful = want.fulfilment or want.at_risk
     s = _sales_order_level(star, by, slicers, scenario, want) if want.sales else None
     f = _fulfilment_order_level(star, by, slicers) if use_ful else None
     if s is not None and f is not None:
         joined = s.join(f, gk + ["order_id"], "full_outer")
-        labels = [F.coalesce(F.col(b), F.col(f"_f_{b}")) for b in by]
+        labels = [F.coalesce(F.col(b), F.col(f"_f_{b}")).alias(b) for b in by]
     elif s is not None:
         joined, labels = s, [F.col(b) for b in by]
     else:
-        joined, labels = f, [F.col(f"_f_{b}") for b in by]
+        joined, labels = f, [F.col(f"_f_{b}").alias(b) for b in by]
+    parts = [c for c in joined.columns if c in _SUM_PARTS or c in _FLAG_PARTS]
+    return joined.select(*gk, "order_id", *labels, *parts), s is not None, f is not None
+
 
-    aggs = [F.max(lab).alias(b) for lab, b in zip(labels, by)]
-    if s is not None:
+def roll_up(orders: DataFrame, by: list[str]) -> DataFrame:
+    """Order-level rows re-grouped to the coarser labels ``by`` (a subset of theirs)."""
+    gk = _gkeys(by)
+    parts = [c for c in orders.columns if c in _SUM_PARTS or c in _FLAG_PARTS]
+    aggs = [F.max(b).alias(b) for b in by]
+    aggs += [(F.sum(c) if c in _SUM_PARTS else F.max(c)).alias(c) for c in parts]
+    return orders.groupBy(*gk, "order_id").agg(*aggs)
+
+
+def finish(orders: DataFrame, by: list[str], scenario: Scenario, want: Want, has_sales: bool,
+           has_ful: bool) -> DataFrame:
+    """Per-group measures from order-level rows."""
+    gk = [f"_g{i}" for i in range(len(by))]
+    aggs = [F.max(b).alias(b) for b in by]
+    if has_sales:
         aggs += [
             F.sum("gross_sales").alias("gross_sales"),
             F.sum("net_sales").alias("net_sales"),
@@ -294,7 +303,7 @@ def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = ()
             aggs.append(F.sum("_freight_units").alias("_freight_units"))
         if scenario.moq > 0:
             aggs.append(F.sum("_moq_lines").alias("_moq_lines"))
-    if f is not None:
+    if has_ful:
         aggs += [
             nullif_zero(F.count_if(F.col("_in_ful"))).alias("fulfilment_orders"),
             nullif_zero(F.count_if(F.col("_has_late"))).alias("late_orders"),
@@ -305,18 +314,63 @@ def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = ()
             safe_div(F.sum("_var_sum"), F.sum("_var_n")).alias("avg_variance"),
             safe_div(F.sum("_depth_sum"), F.sum("_depth_n")).alias("avg_late_days"),
         ]
-        if s is not None and want.at_risk:
+        if has_sales and want.at_risk:
             aggs.append(F.sum(F.when(F.col("_has_late") & F.col("_in_sales"), F.col("net_sales")))
                         .alias("revenue_at_risk_late_sla"))
-    out = joined.groupBy(*gk).agg(*aggs).drop(*gk)
-    return derive(out, scenario, want, has_sales=s is not None, has_ful=f is not None)
+    out = orders.groupBy(*gk).agg(*aggs).drop(*gk)
+    return derive(out, scenario, want, has_sales=has_sales, has_ful=has_ful)
+
+
+def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = (),
+              scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
+    """Measures per group of ``by`` labels under ``slicers`` and ``scenario``.
+
+    Output columns: the labels, then (as requested by ``want``) gross_sales, net_sales, profit,
+    quantity, discount_amount, orders, effective_discount_rate, avg_discount_rate,
+    gross_margin_pct, aov, avg_unit_price, profit_per_order, units_per_order, handling_cost,
+    freight_cost, moq_penalty, total_cts, cts_pct, net_commercial_margin,
+    net_commercial_margin_pct, base_rebate, rebate_accrual, fulfilment_orders, late_orders,
+    on_time_orders, late_rate, on_time_rate, avg_days_real, avg_days_scheduled, avg_variance,
+    shipping_gap, avg_late_days, pct_orders_late_3plus, revenue_at_risk_est,
+    revenue_at_risk_late_sla, sla_penalty, true_net_profit.
+    """
+    by = list(by)
+    want = want or Want()
+    orders, has_sales, has_ful = order_level(star, by, list(slicers), scenario, want)
+    return finish(orders, by, scenario, want, has_sales, has_ful)
+
+
+def summarize_levels(star: Star, levels: list[list[str]], slicers: Iterable[Slicer] = (),
+                     scenario: Scenario = Scenario(), want: Want | None = None) -> list[DataFrame]:
+    """``summarize`` at several nested groupings (e.g. detail, subtotal, total) from one pass.
+
+    The facts are read and rolled up to (finest group, order) once; each coarser level
+    re-groups those order-level rows, which keeps distinct orders and order-matched revenue at
+    risk exact at every level.
+    """
+    want = want or Want()
+    finest = list(dict.fromkeys(l for level in levels for l in level))
+    orders, has_sales, has_ful = order_level(star, finest, list(slicers), scenario, want)
+    out = []
+    for level in levels:
+        rows = orders if list(level) == finest else roll_up(orders, list(level))
+        out.append(finish(rows, list(level), scenario, want, has_sales, has_ful))
+    return out
 
 
 def derive(df: DataFrame, scenario: Scenario, want: Want, has_sales: bool, has_ful: bool) -> DataFrame:
-    """Formula measures on top of the per-group aggregates."""
+    """Formula measures on top of the per-group aggregates, composed into one projection."""
     c = F.col
     cols: dict[str, Column] = {}
     if has_sales:
+        handling = blank_add(c("orders") * HANDLING_PER_ORDER, c("quantity") * HANDLING_PER_UNIT)
+        moq = ((c("_moq_lines") * MOQ_PENALTY_PER_LINE).cast("double") if scenario.moq > 0 else F.lit(0.0))
+        freight = (c("_freight_units") * (1.0 + scenario.surcharge) if want.freight
+                   else F.lit(None).cast("double"))
+        total = blank_add(handling, freight, moq)
+        ncm = c("profit") - total
+        rebate = base_rebate(c("net_sales"))
+        accrual = rebate + c("net_sales") * scenario.rebate_shift
         cols.update({
             "effective_discount_rate": safe_div(c("discount_amount"), c("gross_sales")),
             "gross_margin_pct": safe_div(c("profit"), c("net_sales")),
@@ -324,44 +378,32 @@ def derive(df: DataFrame, scenario: Scenario, want: Want, has_sales: bool, has_f
             "avg_unit_price": safe_div(c("net_sales"), c("quantity")),
             "profit_per_order": safe_div(c("profit"), c("orders")),
             "units_per_order": safe_div(c("quantity"), c("orders")),
-            "handling_cost": blank_add(c("orders") * HANDLING_PER_ORDER, c("quantity") * HANDLING_PER_UNIT),
-            "moq_penalty": (c("_moq_lines") * MOQ_PENALTY_PER_LINE).cast("double") if scenario.moq > 0
-            else F.lit(0.0),
-            "base_rebate": base_rebate(c("net_sales")),
+            "handling_cost": handling,
+            "moq_penalty": moq,
+            "freight_cost": freight,
+            "base_rebate": rebate,
+            "total_cts": total,
+            "rebate_accrual": accrual,
+            "cts_pct": safe_div(total, c("net_sales")),
+            "net_commercial_margin": ncm,
+            "net_commercial_margin_pct": safe_div(ncm, c("net_sales")),
         })
-        if want.freight:
-            cols["freight_cost"] = c("_freight_units") * (1.0 + scenario.surcharge)
-        else:
-            cols["freight_cost"] = F.lit(None).cast("double")
-    df = df.withColumns(cols)
-    if has_sales:
-        df = df.withColumns({
-            "total_cts": blank_add(c("handling_cost"), c("freight_cost"), c("moq_penalty")),
-            "rebate_accrual": c("base_rebate") + c("net_sales") * scenario.rebate_shift,
-        })
-        df = df.withColumns({
-            "cts_pct": safe_div(c("total_cts"), c("net_sales")),
-            "net_commercial_margin": c("profit") - c("total_cts"),
-        })
-        df = df.withColumn("net_commercial_margin_pct", safe_div(c("net_commercial_margin"), c("net_sales")))
     if has_ful:
-        df = df.withColumns({
-            "late_rate": safe_div(c("late_orders"), c("fulfilment_orders")),
+        late_rate = safe_div(c("late_orders"), c("fulfilment_orders"))
+        cols.update({
+            "late_rate": late_rate,
             "on_time_rate": safe_div(c("on_time_orders"), c("fulfilment_orders")),
             "shipping_gap": c("avg_days_real") - c("avg_days_scheduled"),
             "pct_orders_late_3plus": safe_div(c("_late3_orders"), c("fulfilment_orders")),
         })
-    if has_sales and has_ful:
-        df = df.withColumn("revenue_at_risk_est", c("net_sales") * c("late_rate"))
-        if want.at_risk:
-            df = df.withColumns({
-                "sla_penalty": c("revenue_at_risk_late_sla") * SLA_PENALTY_RATE,
-            })
-            df = df.withColumn(
-                "true_net_profit",
-                c("net_commercial_margin") - F.coalesce(c("sla_penalty"), F.lit(0.0)) - c("rebate_accrual"),
-            )
-    return df
+        if has_sales:
+            cols["revenue_at_risk_est"] = c("net_sales") * late_rate
+            if want.at_risk:
+                penalty = c("revenue_at_risk_late_sla") * SLA_PENALTY_RATE
+                cols["sla_penalty"] = penalty
+                cols["true_net_profit"] = (cols["net_commercial_margin"]
+                                           - F.coalesce(penalty, F.lit(0.0)) - cols["rebate_accrual"])
+    return df.select("*", *[e.alias(n) for n, e in cols.items()])
 
 
 def distinct_count(star: Star, fact: str, column: str, by: Iterable[str], slicers: Iterable[Slicer] = (),

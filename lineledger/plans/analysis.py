@@ -13,7 +13,7 @@ from lineledger.functions.text import standardize
 from lineledger.operators.customers import customer_activity, year_window
 from lineledger.operators.measures import (
     MOQ_PENALTY_PER_LINE, Scenario, Slicer, Star, Want, base_rebate, blank_add, distinct_count, join_groups,
-    summarize,
+    summarize, summarize_levels,
 )
 from lineledger.plans.warehouse import Warehouse
 
@@ -260,10 +260,12 @@ def totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def levels(star: Star, slicers, measures: list[str], scenario: Scenario = Scenario()) -> DataFrame:
+    """Detail (market, mode), market subtotal and grand total rows, each recomputed from order-level rows."""
     want = Want(fulfilment=True, at_risk=True, freight=True)
+    groupings = [("detail", ["market", "shipping_mode"]), ("market", ["market"]), ("total", [])]
+    results = summarize_levels(star, [by for _l, by in groupings], slicers=slicers, scenario=scenario, want=want)
     parts = []
-    for level, by in (("detail", ["market", "shipping_mode"]), ("market", ["market"]), ("total", [])):
-        s = summarize(star, by, slicers=slicers, scenario=scenario, want=want)
+    for (level, by), s in zip(groupings, results):
         parts.append(s.select(F.lit(level).alias("level"),
                               (F.col("market") if "market" in by else F.lit(None).cast("string")).alias("market"),
                               (F.col("shipping_mode") if "shipping_mode" in by else F.lit(None).cast("string"))
