@@ -123,7 +123,7 @@ def fulfilment_logistics(fulfilment: DataFrame, calendar: DataFrame,
         .join(_calendar_lookup(calendar, "ship_date_key", "ship_date"), "ship_date_key", "left")
     )
     sla = lookup(rates.sla_days, mode, rates.sla_days_default).cast("int")
-    actual = F.when(F.col("delivery_status") != "Shipping canceled",
+    actual = F.when(~F.col("delivery_status").eqNullSafe("Shipping canceled"),
                     F.date_add("ship_date", F.coalesce(F.col("days_for_shipping_real"), F.lit(0)).cast("int")))
     return lines.select(
         "order_item_id",
