@@ -293,13 +293,19 @@ def with_benchmark_trend(monthly: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def approx_distinct_by_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct customers and orders per market and month."""
+def approx_distinct_by_month(spark: SparkSession, source_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimates of distinct customers and orders per market and month.
+
+    DataSketches HLL keeps exact coupon lists while a group is small and switches to a
+    2^lg_config_k-bucket sketch when it grows (relative standard error 1.04 / 2^(lg_config_k/2),
+    about 0.8% at 14), so every group - small or large - stays well inside 5%. Sketches merge
+    map-side, so no group is ever collected in one place.
+    """
     lines = star_of(spark, source_dir).lines("fact_sales", ["market", "year_month"],
                                              columns=["customer_id", "order_id"])
     return lines.groupBy("market", "year_month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("approx_orders"))
 
 
 def sliced_summary(spark: SparkSession, source_dir: str, year_include=None, year_exclude=(2018,),

@@ -8,11 +8,14 @@ lost and none is written twice. Lateness plays no part - every arriving row is k
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineledger.functions.names import normalize_names
+from lineledger.sources.store import work_root
 
 
 def bronze_stream(spark: SparkSession, landing_dir: str, pattern: str = "order_lines_raw*.parquet",
@@ -54,13 +57,14 @@ def bronze_ingest_stream(spark: SparkSession, source_dir: str, target: str | Non
                          checkpoint: str | None = None) -> DataFrame:
     """Run the incremental ingest over everything that has landed, then return the Bronze table.
 
-    With the default locations (under the shared work folder) a second call finds nothing new
-    and returns the same table.
+    The default locations depend only on the landing folder (under the shared work folder), so
+    a later call - after a stop or after new export files landed - resumes from the recorded
+    offsets and appends only what is new.
     """
-    from lineledger.plans.warehouse import Warehouse
-    w = Warehouse.open(spark, source_dir)
-    target = target or f"{w.root}/bronze_stream/table"
-    checkpoint = checkpoint or f"{w.root}/bronze_stream/checkpoint"
-    query = start_bronze_stream(spark, source_dir.rstrip("/"), target, checkpoint)
+    landing = source_dir.rstrip("/")
+    base = f"{work_root(spark)}/lineledger/stream-{hashlib.sha1(landing.encode()).hexdigest()[:16]}"
+    target = target or f"{base}/bronze"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    query = start_bronze_stream(spark, landing, target, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(target)
