@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +86,8 @@ class Warehouse:
         self.store = TableStore(spark, self.root)
         self._ingest_ts: _dt.datetime | None = None
         self._frames: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -103,34 +107,58 @@ class Warehouse:
 
     @property
     def ingest_ts(self) -> _dt.datetime:
-        if self._ingest_ts is None:
-            self._ingest_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        return self._ingest_ts
+        with self._guard:
+            if self._ingest_ts is None:
+                self._ingest_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+            return self._ingest_ts
+
+    def _lock(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
 
     def ensure(self, name: str) -> int:
-        """Build and commit ``name`` unless a complete version exists; return its row count."""
+        """Build and commit ``name`` unless a complete version exists; return its row count.
+
+        Safe to call from several threads: one thread builds a table, the others wait for it.
+        """
         if not self.store.exists(name):
-            df = BUILDERS[name](self)
-            if has_contract(name):
-                assert_contract(name, df.schema)
-            self.store.write(name, df)
-            self._frames.pop(name, None)
+            with self._lock(name):
+                if not self.store.exists(name):
+                    df = BUILDERS[name](self)
+                    if has_contract(name):
+                        assert_contract(name, df.schema)
+                    self.store.write(name, df)
+                    with self._guard:
+                        self._frames.pop(name, None)
         return self.store.row_count(name)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._frames:
+        with self._guard:
+            cached = self._frames.get(name)
+        if cached is None:
             self.ensure(name)
-            self._frames[name] = self.store.read(name)
-        return self._frames[name]
+            cached = self.store.read(name)
+            with self._guard:
+                self._frames[name] = cached
+        return cached
 
     def row_count(self, name: str) -> int:
         return self.ensure(name)
 
-    def build(self, names: list[str]) -> list[tuple[str, int]]:
-        return [(n, self.ensure(n)) for n in names]
+    def build(self, names: list[str], parallel: int = 8) -> list[tuple[str, int]]:
+        """Ensure every table of ``names``; independent tables are written concurrently.
+
+        Each Spark job of a small table uses few tasks, so running several at once keeps the
+        cluster busy; dependencies are respected because a builder waits for its inputs.
+        """
+        if parallel <= 1 or len(names) <= 1:
+            return [(n, self.ensure(n)) for n in names]
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            counts = list(pool.map(self.ensure, names))
+        return list(zip(names, counts))
 
     def star(self) -> Star:
         return Star(self.table, self.row_count)

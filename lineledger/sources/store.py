@@ -10,6 +10,7 @@ ever deleted (abandoned attempts are left for an operator to clean up).
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -47,12 +48,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: dict[str, tuple[str, int]] | None = None
+        # Table versions go to distinct folders, but appends to the one commit log must not overlap.
+        self._log_lock = threading.Lock()
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
     def _load_log(self) -> dict[str, tuple[str, int]]:
+        if self._latest is None:
+            self._read_log()
+        return self._latest
+
+    def _read_log(self) -> None:
         if self._latest is None:
             try:
                 rows = (
@@ -64,7 +72,6 @@ class TableStore:
                 self._latest = {r.table_name: (r.v.path, r.v.row_count) for r in rows}
             except AnalysisException:
                 self._latest = {}
-        return self._latest
 
     def exists(self, name: str) -> bool:
         return name in self._load_log()
@@ -102,8 +109,10 @@ class TableStore:
             [(name, run_id, path, count, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             LOG_SCHEMA,
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._load_log()[name] = (path, count)
+        with self._log_lock:
+            self._load_log()
+            entry.coalesce(1).write.mode("append").parquet(self.log_path)
+            self._latest[name] = (path, count)
         return written
 
 
