@@ -217,6 +217,12 @@ def fact_order_item(silver: DataFrame) -> DataFrame:
     )
 
 
+def by_order_date(fact: DataFrame) -> DataFrame:
+    """Sort each output file of a fact by order date (no shuffle), so Parquet row-group statistics
+    let date slicers skip most of a file."""
+    return fact.sortWithinPartitions("order_date_key")
+
+
 def key_to_date(key: F.Column) -> F.Column:
     """yyyyMMdd integer back to a date."""
     return F.make_date((key / 10000).cast("int"), ((key % 10000) / 100).cast("int"), (key % 100).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lineledger.functions.arith import safe_div
 from lineledger.operators import periods
 from lineledger.operators.customers import customer_activity, month_window, year_window
-from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, summarize
+from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, sort_result, summarize
 from lineledger.plans.analysis import axis_label, levels, rank_category_names, star_of, status
 
 ALL = Want(fulfilment=True, at_risk=True, freight=True)
@@ -40,8 +40,9 @@ def margin_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     rows = s.select(F.inline(steps))
     running = Window.orderBy("sort_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select("sort_order", "bucket", "amount",
-                       F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(running).alias("running_total"))
+    return sort_result(rows.select("sort_order", "bucket", "amount",
+                                   F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(running).alias("running_total")),
+                       "sort_order")
 
 
 def margin_vs_risk_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def margin_vs_risk_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
 def cts_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _report(spark, source_dir, ["category_name"], Want(freight=True))
     order = Window.orderBy(F.col("cts_pct").desc_nulls_last(), F.col("category_name").asc_nulls_last())
-    return s.select("category_name", "net_sales", "total_cts", "cts_pct",
-                    F.row_number().over(order).cast("int").alias("position"))
+    return sort_result(s.select("category_name", "net_sales", "total_cts", "cts_pct",
+                                F.row_number().over(order).cast("int").alias("position")), "position")
 
 
 def department_profit_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def profitability_map(spark: SparkSession, source_dir: str, axis: str = "categor
 
 def discount_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _report(spark, source_dir, ["discount_band_key", "discount_band_label"], Want(freight=True))
-    return s.select("discount_band_key", "discount_band_label", "net_sales", "profit", "gross_margin_pct",
-                    "net_commercial_margin_pct")
+    return sort_result(s.select("discount_band_key", "discount_band_label", "net_sales", "profit", "gross_margin_pct",
+                                "net_commercial_margin_pct"), F.col("discount_band_key").asc_nulls_last())
 
 
 def discount_efficiency(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:

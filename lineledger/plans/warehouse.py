@@ -56,9 +56,9 @@ def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
         "dim_channel": lambda w: star.dim_channel(w.table("silver")),
         "dim_discount_band": lambda w: star.dim_discount_band(w.spark),
         "dim_market": lambda w: star.dim_market(w.table("dim_channel")),
-        "fact_sales": lambda w: star.fact_sales(w.table("silver")),
-        "fact_fulfilment": lambda w: star.fact_fulfilment(w.table("silver")),
-        "fact_order_item": lambda w: star.fact_order_item(w.table("silver")),
+        "fact_sales": lambda w: star.by_order_date(star.fact_sales(w.table("silver"))),
+        "fact_fulfilment": lambda w: star.by_order_date(star.fact_fulfilment(w.table("silver"))),
+        "fact_order_item": lambda w: star.by_order_date(star.fact_order_item(w.table("silver"))),
         "customer_cohorts": lambda w: star.customer_cohorts(w.table("dim_customer"), w.table("fact_sales")),
         "product_physicals": lambda w: enrich.product_physicals(w.table("dim_product")),
         "fulfilment_logistics": lambda w: enrich.fulfilment_logistics(w.table("fact_fulfilment"), w.table("dim_date")),
