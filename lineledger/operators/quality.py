@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineledger.functions.arith import safe_div
 
 REPLACEMENT_CHAR = "�"
 
@@ -42,16 +41,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def melt_one_row(df: DataFrame, id_cols: dict[str, str], value_name: str, names: list[str],
-                 name_col: str) -> DataFrame:
-    """Turn a one-row aggregate with columns ``names`` into one row per name."""
-    return df.select(
-        *[F.lit(v).alias(k) for k, v in id_cols.items()],
-        F.explode(F.array(*[F.struct(F.lit(n).alias(name_col), F.col(n).alias(value_name)) for n in names]))
-        .alias("_kv"),
-    ).select(*id_cols, f"_kv.{name_col}", f"_kv.{value_name}")
-
-
 def fk_flags(fact: DataFrame, paths: list[tuple[str, str, str]], dims: dict[str, DataFrame]) -> DataFrame:
     """Fact fk columns plus one ``_hit_<fk>`` flag per path (true when the key exists in the dimension).
 
@@ -138,6 +127,3 @@ def table_counts(spark: SparkSession, counts: list[tuple[str, int]], expected: d
     ])
     return spark.createDataFrame(rows, schema)
 
-
-def share(num: F.Column, den: F.Column) -> F.Column:
-    return safe_div(num, den)
