@@ -2,9 +2,10 @@
 
 Additive measures (net sales) are summed per calendar month or day first and then run
 through window functions over the calendar - a table bounded by the number of days, not
-by the data. Distinct order counts cannot be added across months, so each order-month is
-mapped to the output months whose window contains it (at most ``span`` of them) and
-distinct orders are counted per output month.
+by the data. Distinct order counts cannot be added across months; they are counted with
+interval events per order (see ``rolling_order_counts``), linear in order-months. The generic
+``over_period`` instead maps each line to the windows that hold it, which works for any
+measure.
 """
 
 from __future__ import annotations
@@ -42,24 +43,48 @@ def order_months(star: Star, fact: str, slicers: Iterable[Slicer] = (), late: bo
     return lines.groupBy(month_index(F.col("month_sort")).alias("m"), "order_id").agg(*aggs)
 
 
-def rolling_order_counts(om: DataFrame, span: int, late: bool = False, same_year: bool = False,
+def rolling_order_counts(om: DataFrame, span: int, months: DataFrame, late: bool = False, same_year: bool = False,
                          prefix: str = "w") -> DataFrame:
-    """Distinct orders (and late orders) per output month over the ``span`` months ending there.
-
-    ``same_year`` limits the window to months of the output month's year (year-to-date).
+    """Distinct orders (and late orders) per calendar month over the ``span`` months ending there.
+
+    Counted without copying rows into every window: a window ending at month M counts an order
+    when one of its months s satisfies M - span < s <= M, so each order covers the union of the
+    intervals [s, s + span - 1]. With its months in order, month s adds the part of that union
+    starting at max(s, previous + span) and ending before s + span - a +1 and a -1 event. The
+    events are summed per month and run through a prefix sum over the (small) calendar, so the
+    work is linear in order-months. ``same_year`` gives year-to-date windows instead: an order
+    counts from its first month of a year to December. ``months`` lists the calendar month
+    numbers ``m``.
     """
-    shifted = om.select(
-        "m", "order_id", *(["has_late"] if late else []),
-        F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_k"),
-    ).withColumn("out_m", F.col("m") + F.col("_k"))
-    if same_year:
-        shifted = shifted.filter((F.col("out_m") / 12).cast("int") == (F.col("m") / 12).cast("int"))
-    per_order = shifted.groupBy("out_m", "order_id").agg(
-        *([F.max("has_late").alias("has_late")] if late else [F.lit(1).alias("_one")]))
-    aggs = [nullif_zero(F.count(F.lit(1))).alias(f"{prefix}_orders")]
+    def events(rows: DataFrame, name: str) -> DataFrame:
+        if same_year:
+            firsts = rows.groupBy("order_id", (F.col("m") / 12).cast("int").alias("_y")).agg(F.min("m").alias("m"))
+            ev = firsts.select(F.explode(F.array(
+                F.struct(F.col("m").alias("at"), F.lit(1).alias("d")),
+                F.struct(((F.col("_y") + 1) * 12).alias("at"), F.lit(-1).alias("d")),
+            )).alias("e"))
+        else:
+            with_prev = rows.withColumn("_prev", F.lag("m").over(Window.partitionBy("order_id").orderBy("m")))
+            prev = F.col("_prev")
+            start = F.when(prev.isNull(), F.col("m")).otherwise(F.greatest(F.col("m"), prev + span))
+            ev = with_prev.select(F.explode(F.array(
+                F.struct(start.alias("at"), F.lit(1).alias("d")),
+                F.struct((F.col("m") + span).alias("at"), F.lit(-1).alias("d")),
+            )).alias("e"))
+        return ev.groupBy(F.col("e.at").alias("m")).agg(F.sum("e.d").alias(name))
+
+    parts = [events(om.select("order_id", "m"), "_all")]
+    if late:
+        parts.append(events(om.filter(F.col("has_late")).select("order_id", "m"), "_late"))
+    out = months.select("m")
+    for p in parts:
+        out = out.join(p, "m", "left")
+    upto = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [nullif_zero(F.coalesce(F.sum("_all").over(upto), F.lit(0))).cast("bigint").alias(f"{prefix}_orders")]
     if late:
-        aggs.append(nullif_zero(F.count_if(F.col("has_late"))).alias(f"{prefix}_late_orders"))
-    return per_order.groupBy(F.col("out_m").alias("m")).agg(*aggs)
+        cols.append(nullif_zero(F.coalesce(F.sum("_late").over(upto), F.lit(0))).cast("bigint")
+                    .alias(f"{prefix}_late_orders"))
+    return out.select("m", *cols)
 
 
 def monthly_late_rates(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
@@ -67,8 +92,8 @@ def monthly_late_rates(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
     om = order_months(star, "fact_fulfilment", slicers, late=True)
     month = om.groupBy("m").agg(nullif_zero(F.count(F.lit(1))).alias("orders"),
                                 nullif_zero(F.count_if(F.col("has_late"))).alias("late_orders"))
-    roll = rolling_order_counts(om, 3, late=True, prefix="r3")
     cal = calendar_months(star)
+    roll = rolling_order_counts(om, 3, cal, late=True, prefix="r3")
     out = cal.join(month, "m", "left").join(roll, "m", "left")
     return out.select(
         "year_month", "m",
@@ -85,9 +110,9 @@ def monthly_comparison(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
     sales = lines.groupBy(month_index(F.col("month_sort")).alias("m")).agg(F.sum("net_sales").alias("net_sales"))
     om = order_months(star, "fact_sales", slicers)
     month_orders = om.groupBy("m").agg(nullif_zero(F.count(F.lit(1))).alias("orders"))
-    ytd_orders = rolling_order_counts(om, 12, same_year=True, prefix="ytd")
-    r12_orders = rolling_order_counts(om, 12, prefix="r12")
     cal = calendar_months(star).select("year_month", "m")
+    ytd_orders = rolling_order_counts(om, 12, cal, same_year=True, prefix="ytd")
+    r12_orders = rolling_order_counts(om, 12, cal, prefix="r12")
     df = cal.join(sales, "m", "left").join(month_orders, "m", "left") \
         .join(ytd_orders, "m", "left").join(r12_orders, "m", "left")
     by_m = Window.orderBy("m")
