@@ -39,9 +39,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, batch_id: str = DEFAULT_
     if batch_id == DEFAULT_BATCH_ID and ingest_ts is None:
         w = _wh(spark, source_dir)
     else:
-        w = Warehouse(spark, source_dir, batch_id=batch_id)
-        if ingest_ts is not None:
-            w._ingest_ts = ingest_ts
+        w = Warehouse(spark, source_dir, batch_id=batch_id, ingest_ts=ingest_ts)
     landed = w.row_count("bronze")
     raw = w.source("order_lines_raw").count()
     if landed != raw:

@@ -78,13 +78,14 @@ class Warehouse:
     """Build-on-first-use access to every layer derived from ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 batch_id: str = bronze_ops.DEFAULT_BATCH_ID):
+                 batch_id: str = bronze_ops.DEFAULT_BATCH_ID, ingest_ts: _dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.batch_id = batch_id
+        self._ingest_ts: _dt.datetime | None = ingest_ts
+        self._fixed_ts = ingest_ts is not None
         self.root = root or f"{work_root(spark)}/lineledger/{self.fingerprint()}"
         self.store = TableStore(spark, self.root)
-        self._ingest_ts: _dt.datetime | None = None
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
@@ -99,7 +100,8 @@ class Warehouse:
 
     def fingerprint(self) -> str:
         """Identity of the inputs: their paths, files and row counts, the batch id and code version."""
-        parts = {"version": __version__, "batch": self.batch_id, "source": self.source_dir}
+        parts = {"version": __version__, "batch": self.batch_id, "source": self.source_dir,
+                 "ingest_ts": self._ingest_ts.isoformat() if self._fixed_ts else None}
         for name in INPUTS:
             df = self.source(name)
             parts[name] = [sorted(df.inputFiles()), df.count()]

@@ -37,3 +37,16 @@ def test_publish_points_a_view_at_the_latest_version(spark):
     w.ensure("silver")
     w.store.publish("silver")
     assert spark.table("silver_current").count() == w.row_count("silver")
+
+
+def test_bronze_ingest_with_explicit_audit_values(spark):
+    import datetime as dt
+
+    from lineledger.plans import layers
+    ts = dt.datetime(2020, 5, 6, 7, 8, 9)
+    bronze = layers.bronze_ingest(spark, data_dir("sf0.001"), batch_id="day2", ingest_ts=ts)
+    audit = bronze.select("_batch_id", "_ingest_ts").distinct().collect()
+    assert [(r._batch_id, r._ingest_ts) for r in audit] == [("day2", ts)]
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
+    assert bronze.columns[:-2] == raw.columns
+    assert bronze.drop("_ingest_ts", "_batch_id").exceptAll(raw).count() == 0
