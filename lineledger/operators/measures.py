@@ -22,7 +22,7 @@ the join so NULL groups match each other, then restored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +86,13 @@ class Slicer:
     include: tuple | None = None
     exclude: tuple | None = None
 
-    def date_key_condition(self, fact: str) -> Column | None:
+    def relates_to(self, fact: str) -> bool:
+        """A slicer filters only the facts its dimension relates to."""
+        if self.label in FACT_LABELS:
+            return True
+        return fact == "fact_sales" or LABELS[self.label][0] not in SALES_ONLY
+
+    def date_key_condition(self) -> Column | None:
         """The same year slicer stated on the fact's yyyyMMdd key, so Parquet can skip row groups.
 
         Equivalent to the label filter because the calendar holds every date a key can name.
@@ -118,8 +124,8 @@ REPORT_FILTER = (Slicer("year", exclude=(REPORT_EXCLUDED_YEAR,)),)
 class Star:
     """Read access to the Gold tables with label attachment and slicing.
 
-    ``tables`` maps a table name to a function returning its DataFrame; ``row_count`` gives a
-    table's committed size, used to decide broadcasts without scanning.
+    ``table`` returns a table's DataFrame by name; ``row_count`` gives a table's committed
+    size, used to decide broadcasts without scanning.
     """
 
     def __init__(self, table: Callable[[str], DataFrame], row_count: Callable[[str], int],
@@ -137,8 +143,12 @@ class Star:
 
     def lines(self, fact: str, labels: Iterable[str] = (), slicers: Iterable[Slicer] = (),
               columns: Iterable[str] | None = None) -> DataFrame:
-        """Fact lines with the named labels attached (left joins) and the slicers applied."""
-        slicers = list(slicers)
+        """Fact lines with the named labels attached (left joins) and the slicers applied.
+
+        Slicers on a dimension unrelated to ``fact`` (the discount band for deliveries) leave it
+        unfiltered; grouping it by such a label is an error.
+        """
+        slicers = [s for s in slicers if s.relates_to(fact)]
         needed = list(dict.fromkeys([*labels, *[s.label for s in slicers]]))
         df = self._table(fact)
         if columns is not None:
@@ -158,7 +168,7 @@ class Star:
             right = d.select(F.col(pk).cast(key_type).alias(fk), *[F.col(c).alias(l) for c, l in cols])
             df = df.join(right, fk, "left")
         for s in slicers:
-            key_filter = s.date_key_condition(fact)
+            key_filter = s.date_key_condition()
             if key_filter is not None:
                 df = df.filter(key_filter)
             df = df.filter(s.condition())
@@ -201,9 +211,6 @@ class Want:
     fulfilment: bool = False
     at_risk: bool = False
     freight: bool = False
-    order_items: bool = False
-    customers: bool = False
-    extra_sales: dict = field(default_factory=dict)
 
 
 def _sales_order_level(star: Star, by: list[str], slicers, scenario: Scenario, want: Want) -> DataFrame:

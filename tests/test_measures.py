@@ -94,3 +94,10 @@ def test_waterfall_running_total(spark, source):
     rows = reports.margin_waterfall(spark, source).orderBy("sort_order").collect()
     assert [r.bucket for r in rows] == ["Gross Revenue", "Discounts", "Cost to Serve", "SLA Penalties", "Rebates"]
     assert rows[-1].running_total == pytest.approx(1200 - 155 - 68.5 - 22.35 - 10.45)
+
+
+def test_band_slicer_filters_sales_only(spark, source):
+    band = [Slicer("discount_band_label", include=("0% (No Discount)",))]
+    r = summarize(star(spark, source), [], slicers=band, want=Want(fulfilment=True)).first()
+    assert r.net_sales == pytest.approx(200)
+    assert r.fulfilment_orders == 3
