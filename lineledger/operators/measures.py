@@ -421,11 +421,6 @@ def distinct_count(star: Star, fact: str, column: str, by: Iterable[str], slicer
     return lines.groupBy(*by).agg(nullif_zero(F.count_distinct(column)).alias(name or f"distinct_{column}"))
 
 
-def sort_result(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Order a (small, aggregated) result for presentation, e.g. bands or steps by their hidden sort key."""
-    return df.orderBy(*keys)
-
-
 def join_groups(left: DataFrame, right: DataFrame, by: list[str], how: str = "left") -> DataFrame:
     """Join two per-group results on their labels, NULL labels matching each other."""
     if not by:

@@ -15,6 +15,8 @@ from lineledger.operators.measures import (
     MOQ_PENALTY_PER_LINE, Scenario, Slicer, Star, Want, base_rebate, blank_add, distinct_count, join_groups,
     summarize, summarize_levels,
 )
+from lineledger.operators.presentation import group_average, trend, with_rank
+from lineledger.operators.presentation import kpi_status as kpi_status_label
 from lineledger.plans.warehouse import Warehouse
 
 AXES = {"category": "category_name", "department": "department_name",
@@ -115,9 +117,8 @@ def product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     names = star.table("dim_product").select("product_name").distinct()
     grid = star.dim("dim_market").crossJoin(F.broadcast(names))
     out = join_groups(grid, sales.select("market", "product_name", "net_sales"), ["market", "product_name"])
-    order = F.coalesce(F.col("net_sales"), F.lit(0.0)).desc()
-    return out.select("market", "product_name", "net_sales",
-                      F.rank().over(Window.partitionBy("market").orderBy(order)).alias("product_rank"))
+    ranked = with_rank(out, "net_sales", "product_rank", partition_by=("market",), blank_as_zero=True)
+    return ranked.select("market", "product_name", "net_sales", "product_rank")
 
 
 def rank_category_names(star: Star, slicers=(), measure: str = "discount_amount",
@@ -127,8 +128,7 @@ def rank_category_names(star: Star, slicers=(), measure: str = "discount_amount"
     names = star.table("dim_category").select("category_name").distinct()
     out = join_groups(names, s.select("category_name", measure, *[c for c in extra if c != measure]),
                       ["category_name"])
-    order = F.coalesce(F.col(measure), F.lit(0.0)).desc()
-    return out.withColumn("discount_rank", F.dense_rank().over(Window.orderBy(order)))
+    return with_rank(out, measure, "discount_rank", dense=True, blank_as_zero=True)
 
 
 def category_discount_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,23 +214,15 @@ def scenario_grid(spark: SparkSession, source_dir: str) -> DataFrame:
                       "net_commercial_margin", "rebate_accrual", "true_net_profit")
 
 
-def status(value: F.Column, warn: float, alert: float, alert_strict: bool = False) -> F.Column:
-    """'alert' / 'warn' / 'ok' by thresholds; NULL value gives NULL."""
-    is_alert = value > alert if alert_strict else value >= alert
-    return F.when(value.isNull(), None).when(is_alert, "alert").when(value >= warn, "warn").otherwise("ok")
-
-
 def kpi_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late rate, effective discount, cost-to-serve share and margin of each market, labelled."""
     s = summarize(star_of(spark, source_dir), ["market"], want=Want(fulfilment=True, freight=True))
-    ncm = F.col("net_commercial_margin")
     return s.select(
         "market",
-        "late_rate", status(F.col("late_rate"), 0.45, 0.60).alias("late_status"),
-        "effective_discount_rate", status(F.col("effective_discount_rate"), 0.10, 0.125).alias("discount_status"),
-        "cts_pct", status(F.col("cts_pct"), 0.09, 0.12, alert_strict=True).alias("cts_status"),
-        "net_commercial_margin",
-        F.when(ncm.isNull(), None).when(ncm < 0, "alert").otherwise("ok").alias("margin_status"),
+        "late_rate", kpi_status_label("late_rate").alias("late_status"),
+        "effective_discount_rate", kpi_status_label("effective_discount_rate").alias("discount_status"),
+        "cts_pct", kpi_status_label("cts_pct").alias("cts_status"),
+        "net_commercial_margin", kpi_status_label("net_commercial_margin").alias("margin_status"),
     )
 
 
@@ -282,15 +274,8 @@ def group_benchmark_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def with_benchmark_trend(monthly: DataFrame, measure: str) -> DataFrame:
     """Adds group_average, t (1.. in month order) and trend_value over the (small) monthly result."""
-    whole = Window.partitionBy()
-    t = monthly.withColumn("t", F.row_number().over(Window.orderBy("year_month")).cast("int"))
-    y, x = F.col(measure), F.col("t").cast("double")
-    return t.select(
-        "year_month", measure,
-        F.avg(y).over(whole).alias("group_average"),
-        "t",
-        (F.regr_intercept(y, x).over(whole) + F.regr_slope(y, x).over(whole) * x).alias("trend_value"),
-    )
+    out = trend(group_average(monthly, measure, "group_average"), "year_month", measure)
+    return out.select("year_month", measure, "group_average", "t", "trend_value")
 
 
 def approx_distinct_by_month(spark: SparkSession, source_dir: str, lg_config_k: int = 14) -> DataFrame:

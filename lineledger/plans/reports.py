@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lineledger.functions.arith import safe_div
 from lineledger.operators import periods
 from lineledger.operators.customers import customer_activity, month_window, year_window
-from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, sort_result, summarize
-from lineledger.plans.analysis import axis_label, levels, rank_category_names, star_of, status
+from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, summarize
+from lineledger.operators.presentation import group_average, having, kpi_status, sort_result, top_n, with_rank
+from lineledger.plans.analysis import axis_label, levels, rank_category_names, star_of
 
 ALL = Want(fulfilment=True, at_risk=True, freight=True)
 
@@ -65,18 +66,16 @@ def department_profit_vs_margin(spark: SparkSession, source_dir: str) -> DataFra
 def top10_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Best product names by net sales, ties at the cut included."""
     s = _report(spark, source_dir, ["product_name"], Want(freight=True))
-    ranked = s.withColumn("sales_rank", F.rank().over(Window.orderBy(F.col("net_sales").desc_nulls_last())))
-    return ranked.filter(F.col("sales_rank") <= n).select(
-        "product_name", "net_sales", "profit", "gross_margin_pct", "total_cts", "net_commercial_margin",
-        F.col("sales_rank").cast("int").alias("sales_rank"))
+    ranked = having(with_rank(s, "net_sales", "sales_rank"), F.col("sales_rank") <= n)
+    return sort_result(ranked.select("product_name", "net_sales", "profit", "gross_margin_pct", "total_cts",
+                                     "net_commercial_margin", "sales_rank"), "sales_rank")
 
 
 def top10_category_margins(spark: SparkSession, source_dir: str, axis: str = "category", n: int = 10) -> DataFrame:
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
-    ranked = s.withColumn("_rank", F.rank().over(Window.orderBy(F.col("net_sales").desc_nulls_last())))
-    return ranked.filter(F.col("_rank") <= n).select(F.col(label).alias("member"), "gross_margin_pct",
-                                                     "net_commercial_margin_pct")
+    kept = top_n(s, label, "net_sales", n)
+    return kept.select(F.col(label).alias("member"), "gross_margin_pct", "net_commercial_margin_pct")
 
 
 def sales_by_axis(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
@@ -93,10 +92,9 @@ def cost_composition(spark: SparkSession, source_dir: str, axis: str = "category
 def profitability_map(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
-    ncm = F.col("net_commercial_margin")
     return s.select(F.col(label).alias("member"), "net_sales", "net_commercial_margin", "orders", "gross_margin_pct",
                     "effective_discount_rate", "aov", "total_cts", "cts_pct",
-                    F.when(ncm.isNull(), None).when(ncm < 0, "alert").otherwise("ok").alias("profitability_flag"))
+                    kpi_status("net_commercial_margin").alias("profitability_flag"))
 
 
 def discount_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,16 +106,16 @@ def discount_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def discount_efficiency(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
-    return s.select(F.col(label).alias("member"), "effective_discount_rate", "gross_margin_pct", "net_sales",
-                    "net_commercial_margin_pct",
-                    F.avg("effective_discount_rate").over(Window.partitionBy()).alias("avg_discount_benchmark"))
+    out = group_average(s, "effective_discount_rate", "avg_discount_benchmark")
+    return out.select(F.col(label).alias("member"), "effective_discount_rate", "gross_margin_pct", "net_sales",
+                      "net_commercial_margin_pct", "avg_discount_benchmark")
 
 
 def discount_leakage(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """Top category names by discount given away (dense rank), with sales, rates, margin and rebate."""
     ranked = rank_category_names(star_of(spark, source_dir), REPORT_FILTER,
                                  extra=("net_sales", "effective_discount_rate", "gross_margin_pct", "rebate_accrual"))
-    return ranked.filter(F.col("discount_rank") <= n).select(
+    return having(ranked, F.col("discount_rank") <= n).select(
         "category_name", "net_sales", "discount_amount", "effective_discount_rate", "gross_margin_pct",
         "rebate_accrual", F.col("discount_rank").cast("int").alias("discount_rank"))
 
@@ -125,19 +123,19 @@ def discount_leakage(spark: SparkSession, source_dir: str, n: int = 20) -> DataF
 def discount_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _report(spark, source_dir, ["market"], Want())
     return s.select("market", "discount_amount", "effective_discount_rate",
-                    status(F.col("effective_discount_rate"), 0.10, 0.125).alias("discount_status"))
+                    kpi_status("effective_discount_rate").alias("discount_status"))
 
 
 def trade_spend_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _report(spark, source_dir, ["year_month"], Want()).filter(F.col("year_month").isNotNull())
-    return s.select("year_month", "discount_amount", "rebate_accrual",
-                    F.avg("rebate_accrual").over(Window.partitionBy()).alias("avg_rebate_benchmark"))
+    out = group_average(s, "rebate_accrual", "avg_rebate_benchmark")
+    return out.select("year_month", "discount_amount", "rebate_accrual", "avg_rebate_benchmark")
 
 
 def late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     rates = periods.monthly_late_rates(star_of(spark, source_dir), REPORT_FILTER).filter(F.col("_orders").isNotNull())
-    return rates.select("year_month", "late_rate", "late_rate_3m",
-                        F.avg("late_rate").over(Window.partitionBy()).alias("avg_late_benchmark"))
+    out = group_average(rates, "late_rate", "avg_late_benchmark")
+    return out.select("year_month", "late_rate", "late_rate_3m", "avg_late_benchmark")
 
 
 def shipping_mode_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +193,7 @@ def segment_loyalty(spark: SparkSession, source_dir: str, year: int = 2017) -> D
     act = customer_activity(star, ["customer_segment"], [Slicer("year", include=(year,))], year_window(year),
                             F.make_date(F.lit(year), F.lit(1), F.lit(1)))
     return act.select("customer_segment", "returning_pct", "active_customers", "orders_per_customer",
-                      F.when(F.col("returning_pct") < 0.65, "alert").otherwise("ok").alias("loyalty_status"))
+                      kpi_status("returning_pct").alias("loyalty_status"))
 
 
 def data_trust(spark: SparkSession, source_dir: str) -> DataFrame:
