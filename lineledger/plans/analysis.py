@@ -24,10 +24,12 @@ AXES = {"category": "category_name", "department": "department_name",
 
 
 def star_of(spark: SparkSession, source_dir: str) -> Star:
+    """The star of ``source_dir``'s warehouse (tables built on first use)."""
     return Warehouse.open(spark, source_dir).star()
 
 
 def axis_label(axis: str) -> str:
+    """The label behind a switchable axis name (category, department, shipping_mode, order_region)."""
     if axis in AXES:
         return AXES[axis]
     if axis in AXES.values():

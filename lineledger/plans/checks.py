@@ -48,6 +48,7 @@ def table_row_counts(spark: SparkSession, source_dir: str, expected: dict[str, i
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct keys and duplicates for Silver's and both facts' line grain and every dimension key."""
     w = _wh(spark, source_dir)
     parts = [quality.key_uniqueness(w.table("silver"), "silver_build", "order_item_id")]
     parts += [quality.key_uniqueness(w.table(f), f, "order_item_id") for f in FACTS]
@@ -56,6 +57,7 @@ def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of identifiers, parsed times, zips and fact keys, one row per (table, column)."""
     w = _wh(spark, source_dir)
     return quality.union_all([
         quality.null_counts(w.table("silver"), "silver_build",
@@ -82,11 +84,13 @@ def timestamp_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardization_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows changed by whitespace standardisation, per standardised column (NULLs not counted)."""
     s = _wh(spark, source_dir).table("silver")
     return quality.changed_rows(s, [(c, f"{c}_std") for c in STANDARDISED])
 
 
 def corruption_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with U+FFFD in country and city values before and after repair."""
     s = _wh(spark, source_dir).table("silver")
     cols = ["order_country", "order_city", "customer_country", "customer_city"]
     one = s.agg(*[F.count_if(quality.corrupt(f"{c}_std")).alias(f"b_{c}") for c in cols],
@@ -97,6 +101,7 @@ def corruption_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extremes of discount rate, gross sales, profit and shipping variance, and the late line count."""
     w = _wh(spark, source_dir)
     sales = w.table("fact_sales").agg(
         F.min("discount_rate").alias("min_discount_rate"), F.max("discount_rate").alias("max_discount_rate"),
@@ -156,6 +161,7 @@ def gold_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment integrity
 
 def cost_exceeds_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose per-line logistics cost exceeds their gross sales, and their share."""
     m = _wh(spark, source_dir).table("sales_margin")
     return m.agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("cost_to_serve_amount") > F.col("gross_revenue")).alias("exceeding")) \
@@ -163,6 +169,7 @@ def cost_exceeds_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated after their expected delivery, and deliveries without a ship date."""
     f = _wh(spark, source_dir).table("fulfilment_logistics")
     return f.agg(
         F.count_if(F.col("order_date") > F.col("expected_delivery_date")).alias("order_after_expected"),
@@ -171,12 +178,14 @@ def date_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose discount exceeds the gross sales."""
     s = _wh(spark, source_dir).table("fact_sales")
     return s.agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("discount_amount") > F.col("gross_sales")).alias("discount_above_gross"))
 
 
 def bridge_integrity(spark: SparkSession, source_dir: str, tol: float = 0.02) -> DataFrame:
+    """Sales lines where gross minus discount misses net sales by more than ``tol``."""
     s = _wh(spark, source_dir).table("fact_sales")
     gap = F.abs(F.col("gross_sales") - F.col("discount_amount") - F.col("net_sales"))
     return s.agg(F.lit(float(tol)).alias("tol"), F.count(F.lit(1)).alias("lines"),
@@ -184,6 +193,7 @@ def bridge_integrity(spark: SparkSession, source_dir: str, tol: float = 0.02) ->
 
 
 def negative_margin_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines with a negative net margin after cost-to-serve, and their share."""
     m = _wh(spark, source_dir).table("sales_margin")
     return m.agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("net_margin") < 0).alias("negative")) \
         .withColumn("share", safe_div(F.col("negative"), F.col("lines")))

@@ -17,18 +17,22 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def product_physicals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mock unit weight, volume and storage type per product (written enrichment table)."""
     return _wh(spark, source_dir).table("product_physicals")
 
 
 def fulfilment_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery line: delivery type, costs, SLA terms, resolved and derived dates, pipeline status."""
     return _wh(spark, source_dir).table("fulfilment_logistics")
 
 
 def line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales line: its logistics cost, cost-to-serve and net margin (written enrichment table)."""
     return _wh(spark, source_dir).table("sales_margin")
 
 
 def contract_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebate and service terms per segment and spend tier (written enrichment table)."""
     return _wh(spark, source_dir).table("contract_terms")
 
 
@@ -39,6 +43,7 @@ def shipment_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def promotional_orders(spark: SparkSession, source_dir: str, seed: int = 42, share: float = 0.25) -> DataFrame:
+    """About ``share`` of orders flagged promotional, a function of (seed, order_id) only."""
     return enrich.promotional_orders(_wh(spark, source_dir).table("fact_sales"), seed, share)
 
 
@@ -60,7 +65,8 @@ def rebate_by_contract_tier(spark: SparkSession, source_dir: str) -> DataFrame:
         "left",
     )
     return tiered.select("customer_id", F.col("year").cast("int").alias("year"), "customer_segment", "annual_spend",
-                         "tier_label", "rebate_pct", (F.col("annual_spend") * F.col("rebate_pct")).alias("rebate_amount"))
+                         "tier_label", "rebate_pct",
+                         (F.col("annual_spend") * F.col("rebate_pct")).alias("rebate_amount"))
 
 
 def otif_lite(spark: SparkSession, source_dir: str) -> DataFrame:

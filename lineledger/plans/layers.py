@@ -72,11 +72,13 @@ def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_order_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order and ship time texts with their parsed timestamps and dates, one row per line."""
     return silver_build(spark, source_dir).select(
         "order_item_id", "order_ts_raw", "ship_ts_raw", "order_ts", "ship_ts", "order_date", "ship_date")
 
 
 def standardize_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whitespace-standardised *_std forms of the market, region, mode and place texts."""
     order = ["market", "order_region", "shipping_mode", "order_country", "order_state", "order_city",
              "order_zipcode", "customer_country", "customer_state", "customer_city", "customer_zipcode"]
     assert set(order) == set(STANDARDISED) | set(ZIPS)
@@ -84,10 +86,12 @@ def standardize_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The canonical *_key matching keys (US spellings folded to USA, NULL zip as '')."""
     return silver_build(spark, source_dir).select("order_item_id", *[f"{c}_key" for c in KEYED])
 
 
 def apply_text_fixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repaired country and city names (*_clean) and their keys (*_clean_key)."""
     cols = list(REPAIRED)
     return silver_build(spark, source_dir).select(
         "order_item_id", *[f"{c}_clean" for c in cols], *[f"{c}_clean_key" for c in cols])

@@ -14,6 +14,7 @@ PREFIX = "star_lines"
 
 
 def reference_queries() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX)
 
 

@@ -21,6 +21,7 @@ def _report(spark, source_dir, by, want=ALL, slicers=REPORT_FILTER):
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline cards: gross and net sales, net commercial margin %, revenue at risk and true net profit."""
     return _report(spark, source_dir, []).select(
         "gross_sales", "net_sales", "net_commercial_margin_pct", "revenue_at_risk_late_sla", "true_net_profit")
 
@@ -47,11 +48,13 @@ def margin_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def margin_vs_risk_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per market: net commercial margin % against revenue at risk from late SLA."""
     return _report(spark, source_dir, ["market"]).select("market", "net_commercial_margin_pct",
                                                          "revenue_at_risk_late_sla")
 
 
 def cts_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost-to-serve share of net sales per category name, ranked from the highest share."""
     s = _report(spark, source_dir, ["category_name"], Want(freight=True))
     order = Window.orderBy(F.col("cts_pct").desc_nulls_last(), F.col("category_name").asc_nulls_last())
     return sort_result(s.select("category_name", "net_sales", "total_cts", "cts_pct",
@@ -59,6 +62,7 @@ def cts_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def department_profit_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department: profit, cost-to-serve and net commercial margin."""
     return _report(spark, source_dir, ["department_name"], Want(freight=True)).select(
         "department_name", "profit", "total_cts", "net_commercial_margin")
 
@@ -72,6 +76,7 @@ def top10_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFra
 
 
 def top10_category_margins(spark: SparkSession, source_dir: str, axis: str = "category", n: int = 10) -> DataFrame:
+    """Gross and net commercial margin % of the ``n`` axis members with the highest net sales."""
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
     kept = top_n(s, label, "net_sales", n)
@@ -79,17 +84,20 @@ def top10_category_margins(spark: SparkSession, source_dir: str, axis: str = "ca
 
 
 def sales_by_axis(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
+    """Net sales per member of the chosen axis."""
     label = axis_label(axis)
     return _report(spark, source_dir, [label], Want()).select(F.col(label).alias("member"), "net_sales")
 
 
 def cost_composition(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
+    """Handling and freight cost per member of the chosen axis (each recomputed per member)."""
     label = axis_label(axis)
     return _report(spark, source_dir, [label], Want(freight=True)).select(
         F.col(label).alias("member"), "handling_cost", "freight_cost")
 
 
 def profitability_map(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
+    """Per axis member: sales, margins, orders, discount, order value, cost-to-serve and a loss flag."""
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
     return s.select(F.col(label).alias("member"), "net_sales", "net_commercial_margin", "orders", "gross_margin_pct",
@@ -98,12 +106,14 @@ def profitability_map(spark: SparkSession, source_dir: str, axis: str = "categor
 
 
 def discount_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales, profit and margins per discount band, in band order."""
     s = _report(spark, source_dir, ["discount_band_key", "discount_band_label"], Want(freight=True))
     return sort_result(s.select("discount_band_key", "discount_band_label", "net_sales", "profit", "gross_margin_pct",
                                 "net_commercial_margin_pct"), F.col("discount_band_key").asc_nulls_last())
 
 
 def discount_efficiency(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
+    """Effective discount and margins per axis member with the plain mean discount as benchmark."""
     label = axis_label(axis)
     s = _report(spark, source_dir, [label], Want(freight=True))
     out = group_average(s, "effective_discount_rate", "avg_discount_benchmark")
@@ -121,30 +131,35 @@ def discount_leakage(spark: SparkSession, source_dir: str, n: int = 20) -> DataF
 
 
 def discount_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount amount and effective rate per market with its status."""
     s = _report(spark, source_dir, ["market"], Want())
     return s.select("market", "discount_amount", "effective_discount_rate",
                     kpi_status("effective_discount_rate").alias("discount_status"))
 
 
 def trade_spend_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly discount and rebate accrual with the mean monthly rebate as benchmark."""
     s = _report(spark, source_dir, ["year_month"], Want()).filter(F.col("year_month").isNotNull())
     out = group_average(s, "rebate_accrual", "avg_rebate_benchmark")
     return out.select("year_month", "discount_amount", "rebate_accrual", "avg_rebate_benchmark")
 
 
 def late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly late rate, its three-month rolling rate and the mean monthly rate as benchmark."""
     rates = periods.monthly_late_rates(star_of(spark, source_dir), REPORT_FILTER).filter(F.col("_orders").isNotNull())
     out = group_average(rates, "late_rate", "avg_late_benchmark")
     return out.select("year_month", "late_rate", "late_rate_3m", "avg_late_benchmark")
 
 
 def shipping_mode_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shipping mode: real and scheduled days, their gap, mean variance and freight cost."""
     s = _report(spark, source_dir, ["shipping_mode"], Want(fulfilment=True, freight=True))
     return s.select("shipping_mode", "avg_days_real", "avg_days_scheduled", "shipping_gap", "avg_variance",
                     "freight_cost")
 
 
 def revenue_at_risk_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue at risk from late SLA and late rate per market, and per category."""
     want = Want(fulfilment=True, at_risk=True)
     m = _report(spark, source_dir, ["market"], want)
     c = _report(spark, source_dir, ["category_name"], want)
@@ -155,12 +170,17 @@ def revenue_at_risk_by_market(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def operations_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market x mode matrix with market subtotals and a total.
+
+    Columns: sales, revenue at risk, orders, late rate, variance, freight and SLA penalty.
+    """
     return levels(star_of(spark, source_dir), REPORT_FILTER,
                   ["net_sales", "revenue_at_risk_late_sla", "fulfilment_orders", "late_rate", "avg_variance",
                    "freight_cost", "sla_penalty"])
 
 
 def new_returning_trend(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
+    """New and returning customers per month of ``year``, with the returning share."""
     star = star_of(spark, source_dir)
     act = customer_activity(star, ["year_month"], [Slicer("year", include=(year,))], month_window("year_month"),
                             F.make_date(F.lit(year), F.lit(1), F.lit(1)))
@@ -189,6 +209,7 @@ def cohort_retention(spark: SparkSession, source_dir: str, year: int = 2017) ->
 
 
 def segment_loyalty(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
+    """Per segment in ``year``: returning share, active customers, orders per customer and a loyalty flag."""
     star = star_of(spark, source_dir)
     act = customer_activity(star, ["customer_segment"], [Slicer("year", include=(year,))], year_window(year),
                             F.make_date(F.lit(year), F.lit(1), F.lit(1)))
@@ -220,6 +241,7 @@ def data_trust(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The single-value cards: sales, margin, discount, cost-to-serve, delivery and customer measures."""
     star = star_of(spark, source_dir)
     s = summarize(star, [], slicers=REPORT_FILTER, want=Want(fulfilment=True, freight=True))
     cust = star.lines("fact_sales", [], REPORT_FILTER, columns=["customer_id", "order_id"]) \
