@@ -7,6 +7,7 @@ inputs ``order_lines_raw``, ``text_fixes`` and ``text_fix_updates``.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,14 +218,18 @@ def gold_csv_export(spark: SparkSession, source_dir: str, target: str | None = N
     """
     w = _wh(spark, source_dir)
     target = (target or f"{w.root}/export/run={new_run_id()}").rstrip("/")
-    written = []
-    for name in GOLD_TABLES + ENRICHED_TABLES:
+    w.build(GOLD_TABLES + ENRICHED_TABLES)
+
+    def export(name: str) -> tuple[str, int]:
         table = w.table(name)
         export_csv(table, f"{target}/{name}")
         back = read_csv(spark, f"{target}/{name}", contract(name))
         if _checksum(table) != _checksum(back):
             raise RuntimeError(f"CSV round trip of {name} differs from the table")
-        written.append((name, w.row_count(name)))
+        return name, w.row_count(name)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        written = list(pool.map(export, GOLD_TABLES + ENRICHED_TABLES))
     return _counts(spark, written)
 
 
