@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineledger.functions.arith import nullif_zero, safe_div
-from lineledger.operators.measures import Slicer, Star, join_groups
+from lineledger.operators.measures import LABELS, Slicer, Star, join_groups
 
 
 def customer_activity(star: Star, by: list[str], slicers: Iterable[Slicer],
@@ -25,7 +25,17 @@ def customer_activity(star: Star, by: list[str], slicers: Iterable[Slicer],
     the all-time first purchase falls inside it. ``returning_before``: first purchase strictly
     before this date makes a customer returning.
     """
-    lines = star.lines("fact_sales", by, slicers, columns=["customer_id", "order_id"])
+    if by and all(LABELS.get(b, ("",))[0] == "dim_customer" for b in by):
+        # Customer attributes (segment): reduce lines to distinct (customer, order) pairs first,
+        # so the customer dimension - too large to broadcast in a big deployment - is joined to
+        # pairs, not to every line.
+        pairs = star.lines("fact_sales", [], slicers, columns=["customer_id", "order_id"]) \
+            .select("customer_id", "order_id").distinct()
+        attrs = star.table("dim_customer").select(
+            "customer_id", *[F.col(LABELS[b][3]).alias(b) for b in by])
+        lines = pairs.join(attrs, "customer_id", "left")
+    else:
+        lines = star.lines("fact_sales", by, slicers, columns=["customer_id", "order_id"])
     per_customer = lines.groupBy(*by, "customer_id").agg(F.count_distinct("order_id").alias("_orders"))
     cohorts = star.table("customer_cohorts").select("customer_id", "first_purchase_date")
     start, end = new_window()
