@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineledger import __version__
 from lineledger.operators import bronze as bronze_ops
@@ -99,12 +100,21 @@ class Warehouse:
         return _OPEN[key]
 
     def fingerprint(self) -> str:
-        """Identity of the inputs: their paths, files and row counts, the batch id and code version."""
+        """Identity of the inputs (every file's path, size and modification time), the batch id,
+        explicit audit values and the code version.
+
+        One metadata-only job: the binary-file source does not read file contents unless they are
+        selected, and the per-file hashes are summed on the executors.
+        """
+        paths = [f"{self.source_dir}/{name}.parquet" for name in INPUTS]
+        files = (
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("h")).first()
+        )
         parts = {"version": __version__, "batch": self.batch_id, "source": self.source_dir,
-                 "ingest_ts": self._ingest_ts.isoformat() if self._fixed_ts else None}
-        for name in INPUTS:
-            df = self.source(name)
-            parts[name] = [sorted(df.inputFiles()), df.count()]
+                 "ingest_ts": self._ingest_ts.isoformat() if self._fixed_ts else None,
+                 "files": [files.n, str(files.h)]}
         return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]
 
     @property
