@@ -282,19 +282,10 @@ def order_level(star: Star, by: list[str], slicers, scenario: Scenario, want: Wa
     return joined.select(*gk, "order_id", *labels, *parts), s is not None, f is not None
 
 
-def roll_up(orders: DataFrame, by: list[str]) -> DataFrame:
-    """Order-level rows re-grouped to the coarser labels ``by`` (a subset of theirs)."""
-    gk = _gkeys(by)
-    parts = [c for c in orders.columns if c in _SUM_PARTS or c in _FLAG_PARTS]
-    aggs = [F.max(b).alias(b) for b in by]
-    aggs += [(F.sum(c) if c in _SUM_PARTS else F.max(c)).alias(c) for c in parts]
-    return orders.groupBy(*gk, "order_id").agg(*aggs)
-
-
 def finish(orders: DataFrame, by: list[str], scenario: Scenario, want: Want, has_sales: bool,
-           has_ful: bool) -> DataFrame:
-    """Per-group measures from order-level rows."""
-    gk = [f"_g{i}" for i in range(len(by))]
+           has_ful: bool, group_cols: list[str] | None = None) -> DataFrame:
+    """Per-group measures from order-level rows (grouped by ``group_cols``, default the label keys)."""
+    gk = group_cols if group_cols is not None else [f"_g{i}" for i in range(len(by))]
     aggs = [F.max(b).alias(b) for b in by]
     if has_sales:
         aggs += [
@@ -324,7 +315,8 @@ def finish(orders: DataFrame, by: list[str], scenario: Scenario, want: Want, has
         if has_sales and want.at_risk:
             aggs.append(F.sum(F.when(F.col("_has_late") & F.col("_in_sales"), F.col("net_sales")))
                         .alias("revenue_at_risk_late_sla"))
-    out = orders.groupBy(*gk).agg(*aggs).drop(*gk)
+    keep = [c for c in gk if not c.startswith("_g")]
+    out = orders.groupBy(*gk).agg(*aggs).drop(*[c for c in gk if c not in keep])
     return derive(out, scenario, want, has_sales=has_sales, has_ful=has_ful)
 
 
@@ -348,21 +340,38 @@ def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = ()
 
 
 def summarize_levels(star: Star, levels: list[list[str]], slicers: Iterable[Slicer] = (),
-                     scenario: Scenario = Scenario(), want: Want | None = None) -> list[DataFrame]:
+                     scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
     """``summarize`` at several nested groupings (e.g. detail, subtotal, total) from one pass.
 
-    The facts are read and rolled up to (finest group, order) once; each coarser level
-    re-groups those order-level rows, which keeps distinct orders and order-matched revenue at
-    risk exact at every level.
+    The facts are read and rolled up to (finest group, order) once. One grouping-sets
+    aggregation then re-groups those order-level rows to (level, group, order) for every level
+    at once, and a second gives the per-group measures - which keeps distinct orders and
+    order-matched revenue at risk exact at every level. The result has a ``_level`` column (the
+    index into ``levels``); labels outside a row's level are NULL.
     """
     want = want or Want()
     finest = list(dict.fromkeys(l for level in levels for l in level))
     orders, has_sales, has_ful = order_level(star, finest, list(slicers), scenario, want)
-    out = []
-    for level in levels:
-        rows = orders if list(level) == finest else roll_up(orders, list(level))
-        out.append(finish(rows, list(level), scenario, want, has_sales, has_ful))
-    return out
+    gk = [f"_g{i}" for i in range(len(finest))]
+    keys = gk + ["order_id"]
+    sets = [[F.col(f"_g{finest.index(l)}") for l in level] + [F.col("order_id")] for level in levels]
+    parts = [c for c in orders.columns if c in _SUM_PARTS or c in _FLAG_PARTS]
+    aggs = [F.max(b).alias(b) for b in finest]
+    aggs += [(F.sum(c) if c in _SUM_PARTS else F.max(c)).alias(c) for c in parts]
+    rolled = orders.groupingSets(sets, *[F.col(k) for k in keys]).agg(*aggs, F.grouping_id().alias("_gid"))
+    # grouping_id sets a bit (first key = highest bit) for every key left out of the set.
+    level_of_gid = F.lit(None).cast("int")
+    for i, level in enumerate(levels):
+        kept = {f"_g{finest.index(l)}" for l in level} | {"order_id"}
+        gid = sum(1 << (len(keys) - 1 - j) for j, k in enumerate(keys) if k not in kept)
+        level_of_gid = F.when(F.col("_gid") == gid, F.lit(i)).otherwise(level_of_gid)
+    rolled = rolled.withColumn("_level", level_of_gid).drop("_gid")
+    out = finish(rolled, finest, scenario, want, has_sales, has_ful, group_cols=["_level", *gk])
+    labels = {}
+    for b in finest:
+        holding = [i for i, level in enumerate(levels) if b in level]
+        labels[b] = F.when(F.col("_level").isin(*holding), F.col(b)) if holding else F.lit(None).cast("string")
+    return out.withColumns(labels)
 
 
 def derive(df: DataFrame, scenario: Scenario, want: Want, has_sales: bool, has_ful: bool) -> DataFrame:

@@ -256,16 +256,11 @@ def totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def levels(star: Star, slicers, measures: list[str], scenario: Scenario = Scenario()) -> DataFrame:
     """Detail (market, mode), market subtotal and grand total rows, each recomputed from order-level rows."""
     want = Want(fulfilment=True, at_risk=True, freight=True)
-    groupings = [("detail", ["market", "shipping_mode"]), ("market", ["market"]), ("total", [])]
-    results = summarize_levels(star, [by for _l, by in groupings], slicers=slicers, scenario=scenario, want=want)
-    parts = []
-    for (level, by), s in zip(groupings, results):
-        parts.append(s.select(F.lit(level).alias("level"),
-                              (F.col("market") if "market" in by else F.lit(None).cast("string")).alias("market"),
-                              (F.col("shipping_mode") if "shipping_mode" in by else F.lit(None).cast("string"))
-                              .alias("shipping_mode"),
-                              *measures))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    names = ["detail", "market", "total"]
+    s = summarize_levels(star, [["market", "shipping_mode"], ["market"], []], slicers=slicers, scenario=scenario,
+                         want=want)
+    level = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_level") + 1)
+    return s.select(level.alias("level"), "market", "shipping_mode", *measures)
 
 
 def group_benchmark_trend(spark: SparkSession, source_dir: str) -> DataFrame:

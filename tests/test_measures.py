@@ -101,3 +101,16 @@ def test_band_slicer_filters_sales_only(spark, source):
     r = summarize(star(spark, source), [], slicers=band, want=Want(fulfilment=True)).first()
     assert r.net_sales == pytest.approx(200)
     assert r.fulfilment_orders == 3
+
+
+def test_levels_match_separate_summaries(spark, source):
+    from lineledger.operators.measures import summarize_levels
+    levels = [["category_id", "shipping_mode"], ["category_id"], []]
+    together = summarize_levels(star(spark, source), levels, want=ALL).collect()
+    for i, by in enumerate(levels):
+        alone = {tuple(r[b] for b in by): r for r in summarize(star(spark, source), by, want=ALL).collect()}
+        mine = {tuple(r[b] for b in by): r for r in together if r._level == i}
+        assert set(mine) == set(alone)
+        for k, r in mine.items():
+            for m in ("net_sales", "handling_cost", "revenue_at_risk_late_sla", "fulfilment_orders", "late_rate"):
+                assert r[m] == pytest.approx(alone[k][m]), (by, k, m)
