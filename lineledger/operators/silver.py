@@ -78,9 +78,13 @@ def parse_times(df: DataFrame, order_col: str = "order_date_dateorders",
 
 
 def typed_lines(bronze: DataFrame) -> DataFrame:
-    """Silver v1: contract casts and renames, parsed times, lateness flag; no personal data."""
+    """Silver v1: contract casts and renames, parsed times, lateness flag; no personal data.
+
+    Casts are ``try_cast``: a cell that does not fit its type (a text landing) becomes NULL
+    instead of failing the job.
+    """
     timed = parse_times(bronze)
-    cols = [F.col(src).cast(t).alias(dst) for src, dst, t in CONTRACT]
+    cols = [F.col(src).try_cast(t).alias(dst) for src, dst, t in CONTRACT]
     late = F.when(F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled"), 1).otherwise(0)
     return (
         timed.select(
