@@ -121,7 +121,13 @@ def dim_product(silver: DataFrame) -> DataFrame:
 
 
 def _bronze_timed(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("order_ts", parse_timestamp(F.col("order_date_dateorders")))
+    """Bronze ids typed (a text landing keeps text in Bronze) and the order time parsed."""
+    return bronze.withColumns({
+        "category_id": F.col("category_id").try_cast("bigint"),
+        "department_id": F.col("department_id").try_cast("bigint"),
+        "order_item_id": F.col("order_item_id").try_cast("bigint"),
+        "order_ts": parse_timestamp(F.col("order_date_dateorders")),
+    })
 
 
 def dim_category(bronze: DataFrame) -> DataFrame:

@@ -79,9 +79,11 @@ class Warehouse:
     """Build-on-first-use access to every layer derived from ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 batch_id: str = bronze_ops.DEFAULT_BATCH_ID, ingest_ts: _dt.datetime | None = None):
+                 batch_id: str = bronze_ops.DEFAULT_BATCH_ID, ingest_ts: _dt.datetime | None = None,
+                 source_format: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self.source_format = source_format
         self.batch_id = batch_id
         self._ingest_ts: _dt.datetime | None = ingest_ts
         self._fixed_ts = ingest_ts is not None
@@ -106,7 +108,7 @@ class Warehouse:
         One metadata-only job: the binary-file source does not read file contents unless they are
         selected, and the per-file hashes are summed on the executors.
         """
-        paths = [f"{self.source_dir}/{name}.parquet" for name in INPUTS]
+        paths = [f"{self.source_dir}/{name}.{self.source_format}" for name in INPUTS]
         files = (
             self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
@@ -129,7 +131,7 @@ class Warehouse:
             return self._locks.setdefault(name, threading.Lock())
 
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        return read_source(self.spark, self.source_dir, name, self.source_format)
 
     def ensure(self, name: str) -> int:
         """Build and commit ``name`` unless a complete version exists; return its row count.

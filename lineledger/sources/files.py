@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one landed Parquet table ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one landed table ``<source_dir>/<name>.<fmt>``.
+
+    ``fmt="csv"`` reads a UTF-8, comma-separated, double-quoted export with a header line, every
+    cell as text (no schema inference): header names are cleaned in Bronze and values are typed
+    in Silver, where a cell that does not fit becomes NULL.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+                .option("encoding", "UTF-8").option("inferSchema", False).csv(path))
+    raise ValueError(f"unsupported source format {fmt!r}")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
