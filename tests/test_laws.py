@@ -129,3 +129,21 @@ def test_text_fix_upsert_job_is_idempotent(spark, src):
     quarantine = layers.text_fixes_quarantine(spark, src)
     assert merged.groupBy("field", "bad_value").count().filter("count > 1").count() == 0
     assert quarantine.join(merged, ["field", "bad_value", "good_value"], "left_semi").count() == 0
+
+
+def test_retention_is_a_share(spark, src):
+    for r in reports.cohort_retention(spark, src).collect():
+        assert r.retention is None or 0 <= r.retention <= 1
+    for r in enrichment.cohort_activity_retention(spark, src).collect():
+        assert 0 < r.retention <= 1
+        assert r.months_since >= 0 and (r.months_since > 0 or r.retention == 1)
+
+
+def test_enrichment_rerun_is_identical(spark):
+    import tempfile
+    src = data_dir("sf0.001")
+    first = Warehouse(spark, src, root=tempfile.mkdtemp(prefix="enrich-a-"))
+    second = Warehouse(spark, src, root=tempfile.mkdtemp(prefix="enrich-b-"))
+    for name in ("product_physicals", "fulfilment_logistics", "sales_margin", "contract_terms"):
+        a, b = first.table(name), second.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
