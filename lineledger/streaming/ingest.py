@@ -54,17 +54,18 @@ def start_bronze_stream(spark: SparkSession, landing_dir: str, target: str, chec
 
 
 def bronze_ingest_stream(spark: SparkSession, source_dir: str, target: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the incremental ingest over everything that has landed, then return the Bronze table.
 
     The default locations depend only on the landing folder (under the shared work folder), so
     a later call - after a stop or after new export files landed - resumes from the recorded
-    offsets and appends only what is new.
+    offsets and appends only what is new. A large backlog is taken in micro-batches of at most
+    ``max_files_per_trigger`` files.
     """
     landing = source_dir.rstrip("/")
     base = f"{work_root(spark)}/lineledger/stream-{hashlib.sha1(landing.encode()).hexdigest()[:16]}"
     target = target or f"{base}/bronze"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    query = start_bronze_stream(spark, landing, target, checkpoint)
+    query = start_bronze_stream(spark, landing, target, checkpoint, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return spark.read.parquet(target)
