@@ -15,6 +15,7 @@ import hashlib
 import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,20 @@ from lineledger.sources.files import read_source
 from lineledger.sources.store import TableStore, work_root
 
 INPUTS = ["order_lines_raw", "text_fixes", "text_fix_updates"]
+
+
+def _code_identity() -> str:
+    """Hash of the library's own source files, so tables built by other code are never reused."""
+    package = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+CODE_IDENTITY = _code_identity()
 # Largest text dictionary (distinct spellings of all keyed columns) looked up by broadcast;
 # beyond it Silver computes the text forms per line instead.
 DICTIONARY_BROADCAST_ROWS = 2_000_000
@@ -103,7 +118,7 @@ class Warehouse:
 
     def fingerprint(self) -> str:
         """Identity of the inputs (every file's path, size and modification time), the batch id,
-        explicit audit values and the code version.
+        explicit audit values and the code (version and source hash).
 
         One metadata-only job: the binary-file source does not read file contents unless they are
         selected, and the per-file hashes are summed on the executors.
@@ -114,7 +129,7 @@ class Warehouse:
             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("h")).first()
         )
-        parts = {"version": __version__, "batch": self.batch_id, "source": self.source_dir,
+        parts = {"version": __version__, "code": CODE_IDENTITY, "batch": self.batch_id, "source": self.source_dir,
                  "ingest_ts": self._ingest_ts.isoformat() if self._fixed_ts else None,
                  "files": [files.n, str(files.h)]}
         return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]
