@@ -149,10 +149,16 @@ class Star:
         unfiltered; grouping it by such a label is an error.
         """
         slicers = [s for s in slicers if s.relates_to(fact)]
-        needed = list(dict.fromkeys([*labels, *[s.label for s in slicers]]))
+        labels = list(labels)
+        # A year slicer is stated exactly on the fact's date key, so unless the year is also a
+        # grouping label the calendar need not be joined just to filter.
+        key_only = [s for s in slicers if s.date_key_condition() is not None and s.label not in labels]
+        label_slicers = [s for s in slicers if s not in key_only]
+        needed = list(dict.fromkeys([*labels, *[s.label for s in label_slicers]]))
         df = self._table(fact)
         if columns is not None:
             fks = {LABELS[l][1] for l in needed if l in LABELS} | {l for l in needed if l in FACT_LABELS}
+            fks |= {LABELS[s.label][1] for s in key_only}
             df = df.select(*dict.fromkeys([*columns, *sorted(fks)]))
         by_join: dict[tuple[str, str, str], list[tuple[str, str]]] = {}
         for label in needed:
@@ -167,7 +173,9 @@ class Star:
             key_type = dict(df.dtypes)[fk]
             right = d.select(F.col(pk).cast(key_type).alias(fk), *[F.col(c).alias(l) for c, l in cols])
             df = df.join(right, fk, "left")
-        for s in slicers:
+        for s in key_only:
+            df = df.filter(s.date_key_condition())
+        for s in label_slicers:
             key_filter = s.date_key_condition()
             if key_filter is not None:
                 df = df.filter(key_filter)
