@@ -181,17 +181,27 @@ def secured_star(w: Warehouse, user: str, role: str) -> Star:
 
 
 def scenario_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cost-to-serve, rebate and true net profit at all 2,541 what-if combinations.
+    """Cost-to-serve, rebate and true net profit at all 2,541 what-if combinations, over all lines.
 
     The lines are aggregated once (with one line count per MOQ threshold); the grid is then
     evaluated on that single row, so the work does not grow with the grid.
     """
-    star = star_of(spark, source_dir)
+    return what_if_grid(spark, star_of(spark, source_dir), ())
+
+
+def scenario_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The what-if grid per market: how each market's true net profit responds to surcharge, MOQ
+    and rebate shift (one aggregation per market, then the grid on those few rows)."""
+    return what_if_grid(spark, star_of(spark, source_dir), ("market",))
+
+
+def what_if_grid(spark: SparkSession, star: Star, by: tuple[str, ...]) -> DataFrame:
+    """Scenario measures for every grid combination and group of ``by``."""
     moqs = list(range(0, 101, 5))
-    base = summarize(star, [], want=Want(fulfilment=True, at_risk=True, freight=True))
-    q = star.lines("fact_sales", [], columns=["quantity"])
-    moq_counts = q.agg(*[F.count_if(F.col("quantity") < m).alias(f"_lt_{m}") for m in moqs])
-    one = base.crossJoin(moq_counts)
+    base = summarize(star, list(by), want=Want(fulfilment=True, at_risk=True, freight=True))
+    q = star.lines("fact_sales", list(by), columns=["quantity"])
+    moq_counts = q.groupBy(*by).agg(*[F.count_if(F.col("quantity") < m).alias(f"_lt_{m}") for m in moqs])
+    per_group = join_groups(base, moq_counts, list(by)) if by else base.crossJoin(moq_counts)
     grid = (
         spark.range(11).select((F.col("id").cast("decimal(10,3)") * F.lit(0.05).cast("decimal(10,3)"))
                                .cast("double").alias("surcharge"))
@@ -202,18 +212,17 @@ def scenario_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     lt = F.lit(None).cast("bigint")
     for m in moqs:
         lt = F.when(F.col("moq") == m, F.col(f"_lt_{m}")).otherwise(lt)
-    g = grid.crossJoin(F.broadcast(one))
+    g = F.broadcast(grid).crossJoin(per_group)
     freight = F.col("_freight_units") * (1 + F.col("surcharge"))
     moq_penalty = F.when(F.col("moq") > 0, lt * MOQ_PENALTY_PER_LINE).otherwise(F.lit(0.0)).cast("double")
-    out = g.select("surcharge", "moq", "rebate_shift", "profit", "net_sales", "sla_penalty", "handling_cost",
-                   freight.alias("freight_cost"), moq_penalty.alias("moq_penalty"))
-    out = out.withColumn("total_cts", blank_add(F.col("handling_cost"), F.col("freight_cost"), F.col("moq_penalty")))
-    out = out.withColumn("net_commercial_margin", F.col("profit") - F.col("total_cts"))
-    out = out.withColumn("rebate_accrual", base_rebate(F.col("net_sales")) + F.col("net_sales") * F.col("rebate_shift"))
-    out = out.withColumn("true_net_profit", F.col("net_commercial_margin")
-                         - F.coalesce(F.col("sla_penalty"), F.lit(0.0)) - F.col("rebate_accrual"))
-    return out.select("surcharge", "moq", "rebate_shift", "freight_cost", "moq_penalty", "total_cts",
-                      "net_commercial_margin", "rebate_accrual", "true_net_profit")
+    total = blank_add(F.col("handling_cost"), freight, moq_penalty)
+    ncm = F.col("profit") - total
+    accrual = base_rebate(F.col("net_sales")) + F.col("net_sales") * F.col("rebate_shift")
+    return g.select(
+        *by, "surcharge", "moq", "rebate_shift", freight.alias("freight_cost"), moq_penalty.alias("moq_penalty"),
+        total.alias("total_cts"), ncm.alias("net_commercial_margin"), accrual.alias("rebate_accrual"),
+        (ncm - F.coalesce(F.col("sla_penalty"), F.lit(0.0)) - accrual).alias("true_net_profit"),
+    )
 
 
 def kpi_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,3 +147,13 @@ def test_enrichment_rerun_is_identical(spark):
     for name in ("product_physicals", "fulfilment_logistics", "sales_margin", "contract_terms"):
         a, b = first.table(name), second.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_scenario_by_market_matches_the_market_query(spark, src):
+    grid = analysis.scenario_by_market(spark, src)
+    markets = analysis.rebate_and_true_profit(spark, src, surcharge=0.25, moq=15, rebate_shift=0.01).collect()
+    point = {r.market: r for r in grid.filter("surcharge = 0.25 AND moq = 15 AND rebate_shift = 0.01").collect()}
+    assert grid.count() == 2541 * len(markets)
+    for m in markets:
+        assert point[m.market].true_net_profit == pytest.approx(m.true_net_profit)
+        assert point[m.market].rebate_accrual == pytest.approx(m.rebate_accrual)
