@@ -131,3 +131,26 @@ def cohort_activity_retention(spark: SparkSession, source_dir: str) -> DataFrame
                       F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
                       "cohort_size", "active_customers",
                       safe_div(F.col("active_customers"), F.col("cohort_size")).alias("retention"))
+
+
+def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales per acquisition cohort and later activity month, with active customers and
+    net sales per active customer - the revenue side of cohort retention.
+
+    Lines are first summed per (customer, month), so the join to the cohorts sees customers,
+    not lines.
+    """
+    w = _wh(spark, source_dir)
+    cohorts = w.table("customer_cohorts").filter(F.col("cohort_month").isNotNull()) \
+        .select("customer_id", "cohort_month")
+    per_customer = w.star().lines("fact_sales", ["year_month"], columns=["customer_id", "net_sales"]) \
+        .filter(F.col("year_month").isNotNull() & F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id", F.to_date(F.concat("year_month", F.lit("-01"))).alias("activity_month")) \
+        .agg(F.sum("net_sales").alias("net_sales"))
+    joined = per_customer.join(cohorts, "customer_id").filter(F.col("activity_month") >= F.col("cohort_month"))
+    out = joined.groupBy("cohort_month", "activity_month").agg(
+        F.sum("net_sales").alias("net_sales"), F.count(F.lit(1)).alias("active_customers"))
+    return out.select("cohort_month", "activity_month",
+                      F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+                      "net_sales", "active_customers",
+                      safe_div(F.col("net_sales"), F.col("active_customers")).alias("net_sales_per_customer"))

@@ -157,3 +157,15 @@ def test_scenario_by_market_matches_the_market_query(spark, src):
     for m in markets:
         assert point[m.market].true_net_profit == pytest.approx(m.true_net_profit)
         assert point[m.market].rebate_accrual == pytest.approx(m.rebate_accrual)
+
+
+def test_cohort_revenue_adds_up(spark, src):
+    rows = enrichment.cohort_revenue(spark, src).collect()
+    retention = {(r.cohort_month, r.activity_month): r.active_customers
+                 for r in enrichment.cohort_activity_retention(spark, src).collect()}
+    assert {(r.cohort_month, r.activity_month): r.active_customers for r in rows} == retention
+    total = sum(r.net_sales for r in rows if r.net_sales is not None)
+    w = Warehouse.open(spark, src)
+    dated = w.star().lines("fact_sales", ["year_month"], columns=["customer_id", "net_sales"]) \
+        .filter("year_month IS NOT NULL AND customer_id IS NOT NULL").agg(F.sum("net_sales")).first()[0]
+    assert total == pytest.approx(dated)
