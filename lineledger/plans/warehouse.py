@@ -59,7 +59,9 @@ def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
             w.batch_id, w.ingest_ts),
         "text_fixes": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[0],
         "text_fixes_quarantine": lambda w: upsert(w.source("text_fixes"), w.source("text_fix_updates"))[1],
-        "text_dictionary": lambda w: text_dictionary(w.table("bronze"), w.table("text_fixes")),
+        # From the landed export (the same values as Bronze), so it is built while Bronze is written.
+        "text_dictionary": lambda w: text_dictionary(bronze_ops.normalize_columns(w.source("order_lines_raw")),
+                                                     w.table("text_fixes")),
         "silver": lambda w: silver_chain(
             w.table("bronze"), w.table("text_fixes"),
             w.table("text_dictionary") if w.row_count("text_dictionary") <= DICTIONARY_BROADCAST_ROWS else None),
