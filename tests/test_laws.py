@@ -169,3 +169,14 @@ def test_cohort_revenue_adds_up(spark, src):
     dated = w.star().lines("fact_sales", ["year_month"], columns=["customer_id", "net_sales"]) \
         .filter("year_month IS NOT NULL AND customer_id IS NOT NULL").agg(F.sum("net_sales")).first()[0]
     assert total == pytest.approx(dated)
+
+
+def test_normalize_column_names_matches_bronze(spark, src):
+    rows = sorted(layers.normalize_column_names(spark, src).collect(), key=lambda r: r.position)
+    raw = spark.read.parquet(f"{src}/order_lines_raw.parquet").columns
+    bronze = layers.bronze_ingest(spark, src).columns
+    assert [r.position for r in rows] == list(range(1, len(raw) + 1))
+    assert [r.raw_name for r in rows] == raw
+    assert [r.clean_name for r in rows] == bronze[:-2]
+    assert bronze[-2:] == ["_ingest_ts", "_batch_id"]
+    assert len({r.clean_name for r in rows}) == len(rows)
