@@ -32,3 +32,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     for a, b in zip(base, other):
         assert a[0] == b[0]
         assert a[1:] == pytest.approx(b[1:])
+
+
+def test_report_filter_and_pruning_reach_the_fact_scan(spark):
+    text = plan_text(reports.executive_kpis(spark, data_dir("sf0.01")))
+    fact_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "order_date_key" in line]
+    assert fact_scans
+    for scan in fact_scans:
+        assert "PushedFilters: [Or(IsNull(order_date_key)" in scan
+        read_schema = scan.split("ReadSchema: ")[1]
+        assert "customer_id" not in read_schema and "_batch_id" not in read_schema
