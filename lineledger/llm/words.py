@@ -175,3 +175,62 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
 def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and each row's bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values, kind))
+
+
+@dataclass
+class Lines:
+    """The ``\\n``-split lines of a slice that hold a word; those of text i are ``bounds[i]:bounds[i + 1]``."""
+
+    start: np.ndarray
+    end: np.ndarray
+    first_word: np.ndarray
+    last_word: np.ndarray
+    bounds: np.ndarray
+
+
+def lines(texts: Texts, words: Words) -> Lines:
+    breaks = np.flatnonzero(texts.data == 10)
+    start = np.union1d(texts.offsets[:-1], breaks + 1)
+    start = start[start < len(texts.data)]
+    end = np.full(len(start), len(texts.data))
+    end[:-1] = start[1:]
+    broken = texts.data[end - 1] == 10
+    first = np.searchsorted(words.start, start)
+    last = np.searchsorted(words.start, end)
+    full = last > first
+    start, end = start[full], (end - broken)[full]
+    return Lines(start, end, first[full], last[full], np.searchsorted(start, texts.offsets))
+
+
+def repeated(words: Words, width: int) -> np.ndarray:
+    """Whether each word lies in a run of ``width`` words that occurs twice or more in its text."""
+    first, key = words.windows(width)
+    owner = np.searchsorted(words.bounds, first, side="right").astype(np.uint64)
+    key = mix(key + owner * _BASE)
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    twice = np.zeros(len(key), bool)
+    twice[order[1:][same]] = True
+    twice[order[:-1][same]] = True
+    change = np.zeros(len(words.hash) + 1, np.int64)
+    np.add.at(change, first[twice], 1)
+    np.add.at(change, first[twice] + width, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def sums(flags: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Sums of ``flags`` over spans."""
+    total = np.zeros(len(flags) + 1, np.int64)
+    np.cumsum(flags, out=total[1:])
+    return total[end] - total[start]
+
+
+def byte_class(pattern: str) -> np.ndarray:
+    """A table that marks the given ASCII characters."""
+    table = np.zeros(256, bool)
+    table[np.frombuffer(pattern.encode("ascii"), np.uint8)] = True
+    return table
+
+
+CODE_POINT = (np.arange(256) & 0xC0) != 0x80  # bytes that begin a character
+SPACE = _SPACE
