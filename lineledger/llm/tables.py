@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineledger.sources.store import work_root
@@ -22,8 +22,9 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
 
-def sources(spark_dir: str, name: str) -> str:
-    return f"{spark_dir.rstrip('/')}/{name}.parquet"
+def sources(folder: str, name: str) -> str:
+    """The path of a table in a folder of Parquet tables."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def numbered(df: DataFrame, groups: list[str], order: Column, blocks: int, out: str) -> DataFrame:
@@ -32,8 +33,6 @@ def numbered(df: DataFrame, groups: list[str], order: Column, blocks: int, out:
     Each group is cut into ``blocks`` ranges of ``order``. Rows are numbered inside their range and
     moved up by the counts of the ranges before it, so no task needs a whole group.
     """
-    from pyspark.sql import Window
-
     df = df.withColumn("_at", order).withColumn("_block", F.floor(F.col("_at") * blocks).cast("int"))
     sizes = df.groupBy(*groups, "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
