@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lineledger.llm import words as W
 from lineledger.llm.tables import id_and_text, saved, sources
@@ -26,23 +27,31 @@ _DIGITS = W.byte_class("0123456789")
 _MARKS = W.byte_class("!?;:=_~^+/\\")
 
 
-def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in W.slices(batch["text"]):
-            words = part.words()
-            rows = W.lines(part, words)
-            owner = np.repeat(np.arange(len(part)), np.diff(rows.bounds))
-            _, different = W.distinct(owner, part.hash_spans(rows.start, rows.end), len(part))
-            low, high = part.offsets[:-1], part.offsets[1:]
-            over = lambda flags: W.sums(flags, low, high)
-            found = [
-                words.counts(), over(W.CODE_POINT[part.data] & ~W.SPACE[part.data]), over(_SYMBOLS[part.data]),
-                np.diff(rows.bounds) - np.diff(different),
-                W.sums(W.repeated(words, REPEAT_WINDOW), words.bounds[:-1], words.bounds[1:]),
-                np.diff(rows.bounds), over(_UPPER[part.data]), over(_DIGITS[part.data]), over(_MARKS[part.data]),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(part.first, len(part)), *[pa.array(x.astype(np.int64)) for x in found]], ["doc_id", *COUNTS])
+def _counted(text_col: str):
+    """Adds the counts of ``text_col`` to whole batches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, found in _counts(batch[text_col]):
+                rows = batch.slice(first, len(found[0]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *[pa.array(x.astype(np.int64)) for x in found]], [*batch.schema.names, *COUNTS])
+    return run
+
+
+def _counts(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    for part in W.slices(texts):
+        words = part.words()
+        rows = W.lines(part, words)
+        owner = np.repeat(np.arange(len(part)), np.diff(rows.bounds))
+        _, different = W.distinct(owner, part.hash_spans(rows.start, rows.end), len(part))
+        low, high = part.offsets[:-1], part.offsets[1:]
+        over = lambda flags: W.sums(flags, low, high)
+        found = [
+            words.counts(), over(W.CODE_POINT[part.data] & ~W.SPACE[part.data]), over(_SYMBOLS[part.data]),
+            np.diff(rows.bounds) - np.diff(different),
+            W.sums(W.repeated(words, REPEAT_WINDOW), words.bounds[:-1], words.bounds[1:]),
+            np.diff(rows.bounds), over(_UPPER[part.data]), over(_DIGITS[part.data]), over(_MARKS[part.data]),
+        ]
+        yield part.first, found
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -52,8 +61,12 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal an earlier line), n_repeat_words (words in runs of eight that the text holds twice or more), n_lines
     (lines with a word), n_upper, n_digits, and n_marks (unusual punctuation).
     """
-    docs = id_and_text(docs, id_col, text_col)
-    return docs.mapInArrow(_statistics, f"doc_id {dict(docs.dtypes)['doc_id']}, " + ", ".join(f"{c} long" for c in COUNTS))
+    return _with_counts(id_and_text(docs, id_col, text_col), "text").drop("text")
+
+
+def _with_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    schema = T.StructType([*docs.schema.fields, *[T.StructField(c, T.LongType()) for c in COUNTS]])
+    return docs.mapInArrow(_counted(text_col), schema)
 
 
 RATIOS = {
@@ -161,26 +174,43 @@ def as_column(rules: list[Rule]) -> Column:
     return F.lit(0) if out is None else out.otherwise(0)
 
 
-def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = 20_000) -> DataFrame:
-    """The statistics of every document with base_failed, rule (the number of the rule met, else 0) and kept.
+BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 
-    Rules are learned from at most ``training_rows`` labelled documents (``labels``: doc_id, quality), taken by
-    the hash of their id; they are then applied to all. base_failed: fewer than 20 words, or over 30% of them in
-    repeated runs of eight. kept: not base_failed and no rule met. Rows with a null or repeated doc_id
-    are judged like any other; labels that are null, and ids labelled both ways, are not learned from.
+
+def learned_rules(statistics: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> list[Rule]:
+    """Rules from at most ``training_rows`` labelled documents (``labels``: doc_id, quality), taken by the hash of their id.
+
+    Labels that are null, and ids labelled both ways, are not learned from.
     """
-    found = saved(text_statistics(docs, id_col, text_col), "statistics")
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality"), F.max("quality").alias("_most")).where("quality = _most").drop("_most"))
-    rows = (found.dropDuplicates(["doc_id"]).join(known, "doc_id").where("n_words >= 20")
+    rows = (statistics.where(f"not ({BASE_FAILED})").dropDuplicates(["doc_id"]).join(known, "doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
             .select((F.col("quality") == 0).alias("bad"), *[_ratio(name).alias(name) for name in RATIOS]).toPandas())
-    rules = learn({name: rows[name].to_numpy(float) for name in RATIOS}, rows["bad"].to_numpy(bool))
-    return (found.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-            .withColumn("rule", as_column(rules))
+    return learn({name: rows[name].to_numpy(float) for name in RATIOS}, rows["bad"].to_numpy(bool))
+
+
+def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = 20_000) -> DataFrame:
+    """The statistics of every document with base_failed, rule (the number of the rule met, else 0) and kept.
+
+    base_failed: fewer than 20 words, or over 30% of them in repeated runs of eight. Rules are learned from labelled
+    documents that pass this, and applied to all. kept: not base_failed and no rule met. Rows with a null or
+    repeated doc_id are judged like any other; an empty table gives an empty result.
+    """
+    found = saved(text_statistics(docs, id_col, text_col), "statistics")
+    rules = learned_rules(found, labels, training_rows)
+    return (found.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("rule", as_column(rules))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
 
 
+def passing(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge`` keeps."""
+    rules = learned_rules(saved(text_statistics(docs, id_col, text_col), "statistics"), labels, training_rows)
+    plain = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])  # no name meets one of the counts
+    kept = _with_counts(plain, f"_{docs.columns.index(text_col)}").where(~F.expr(BASE_FAILED) & (as_column(rules) == 0))
+    return kept.drop(*COUNTS).toDF(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents the base rule and the learned decision list keep."""
     read = spark.read.parquet
