@@ -278,6 +278,8 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
     spans = (passages.select("doc_id", "passage_word", "passage_words").distinct().groupBy(F.col("doc_id").alias("_owner"))
              .agg(F.array_sort(F.collect_list(F.array("passage_word", F.col("passage_word") + F.col("passage_words")))).alias("_spans")))
 
+    names = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, out = batch["_spans"].to_pylist(), []
@@ -293,11 +295,11 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
                             keep[words.start[low + first] - texts.offsets[i] : stop - texts.offsets[i]] = False
                     gone = spans[texts.first + i] and W.SPACE[own[keep]].all()
                     out.append(None if gone else own[keep].tobytes().decode())
-            result = [pa.array(out, pa.string()) if name == text_col else batch[name] for name in docs.columns]
-            yield pa.RecordBatch.from_arrays(result, docs.columns).filter(pa.array([x is not None for x in out], pa.bool_()))
+            result = [pa.array(out, pa.string()) if name == text_col else batch[name] for name in names]
+            yield pa.RecordBatch.from_arrays(result, names).filter(pa.array([x is not None for x in out], pa.bool_()))
 
-    joined = docs.join(spans, docs[id_col] == spans["_owner"], "left").select(*docs.columns, "_spans")
-    return (joined.where("_spans is null").select(docs.columns)
+    joined = docs.join(spans, docs[id_col] == spans["_owner"], "left").select(*names, "_spans")
+    return (joined.where("_spans is null").select(names)
             .unionByName(joined.where("_spans is not null").mapInArrow(cut, docs.schema)))
 
 
