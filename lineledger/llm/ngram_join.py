@@ -10,13 +10,14 @@ The steps:
 
 1. Documents with equal sets become one class, so that copies are compared once.
 2. A class goes on only if some of its smallest shingle hashes occur in another class. A similar
-   pair fails this with a probability below 1e-10, so it costs no links in practice and spares
+   pair fails this with a probability below 1e-6, so it costs no links in practice and spares
    most of a corpus the signatures.
 3. Classes that share a signature are compared with one pivot of it: the class whose signatures
    are shared most. This takes one comparison for each member, not one for each pair.
 4. Two members x and y of a pivot's group that are still apart may yet be similar. They differ
-   exactly where their differences from the pivot differ, so these differences must overlap. A
-   prefix join over them (what x adds first, then what it lacks) finds all such pairs.
+   exactly where their differences from the pivot differ, so these differences must overlap. Each
+   pivot's group looks for such overlaps among the first elements of the differences (what x adds,
+   then what it lacks); pairs that may be similar are compared in full.
 5. Connected components over the verified links give each document its group.
 """
 
@@ -34,7 +35,10 @@ from lineledger.llm import words as W
 from lineledger.llm.graph import connected_components
 from lineledger.llm.tables import id_and_text, saved, sources
 
-SKETCH = 24  # smallest shingle hashes of a class that are looked up in other classes
+SKETCH = 16  # smallest shingle hashes of a class that are looked up in other classes
+BYTES = 5  # kept of a shingle's hash when sets are compared
+GROUP_ROWS = 20_000  # members of a pivot's group beyond which its shingles are split over several tasks
+BROADCAST_IDS = 1_000_000  # 16 MB; with more, texts are shuffled by their id
 BAND_GROWTH = 1.6  # ratio of the sizes at which two neighbouring bands begin
 
 
@@ -63,12 +67,25 @@ def _profiles(width: int):
     return run
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The upper bytes of hashes."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, 8 - BYTES :].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // BYTES, 8), np.uint8)
+    out[:, 8 - BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _classes(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, values, bounds, key in _sets(width, batch["text"]):
+            wanted = np.asarray(batch["wanted"]).view(np.uint64)
+            for part, values, bounds, key in _sets(width, batch["text"]):
+                own = np.flatnonzero(key == wanted[part.first : part.first + len(part)])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key.view(np.int64)), W.lists(values.view(np.int64), bounds, pa.int64()),
+                    pa.array(key[own].view(np.int64)), pa.array([_packed(values[bounds[i] : bounds[i + 1]]) for i in own], pa.binary()),
                 ], ["set_id", "shingles"])
     return run
 
@@ -105,13 +122,11 @@ def signatures(sizes: np.ndarray, bounds: np.ndarray, values: np.ndarray, simila
 def _signed(similarity: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = 256
-            for low in range(0, batch.num_rows, step):
-                part = batch.slice(low, step)
-                shingles = part["shingles"]
-                bounds = np.asarray(shingles.offsets).astype(np.int64)
-                values = np.asarray(shingles.values)[bounds[0]: bounds[-1]].view(np.uint64)
-                owner, signature = signatures(np.diff(bounds), bounds - bounds[0], values, similarity)
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                sets = [_unpacked(x) for x in part["shingles"].to_pylist()]
+                sizes = np.array([len(x) for x in sets])
+                owner, signature = signatures(sizes, np.concatenate(([0], np.cumsum(sizes))), np.concatenate(sets), similarity)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signature.view(np.int64)), pa.array(np.asarray(part["set_id"])[owner]),
                 ], ["signature", "set_id"])
@@ -128,35 +143,100 @@ def _shared_elsewhere(profiles: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs (x, y) with the size of x, what x has and y lacks, what y has and x lacks, and whether they link."""
+    """Pairs (x, y) with the size of x, in how many shingles they differ, the first of these, and whether they link."""
+    reach = (1 - similarity) * (1 + 1 / similarity) / (1 + similarity)  # most differences to a larger set, by size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, apart, linked, first = [], [], [], []
+            for one, other in zip(batch["of_x"], batch["of_y"], strict=True):
+                left, right = _unpacked(one.as_py()), _unpacked(other.as_py())
+                more, less = np.setdiff1d(left, right, assume_unique=True), np.setdiff1d(right, left, assume_unique=True)
+                size.append(len(left))
+                apart.append(len(more) + len(less))
+                linked.append(similarity.denominator * (len(left) - len(more)) >= similarity.numerator * (len(left) + len(less)))
+                first.append(np.concatenate((more, less))[: int(reach * len(left)) + 1].view(np.int64))
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in first])))
+            yield pa.RecordBatch.from_arrays([
+                batch["x"], batch["y"], pa.array(size, pa.int32()), pa.array(apart, pa.int32()), pa.array(linked, pa.bool_()),
+                W.lists(np.concatenate([*first, np.zeros(0, np.int64)]), ends, pa.int64())], ["x", "y", "size", "apart", "linked", "difference"])
+
     left = classes.select(F.col("set_id").alias("x"), F.col("shingles").alias("of_x"))
     right = classes.select(F.col("set_id").alias("y"), F.col("shingles").alias("of_y"))
-    both = pairs.join(left, "x").join(right, "y")
-    both = both.select("x", "y", F.size("of_x").alias("size"), F.array_except("of_x", "of_y").alias("more"),
-                       F.array_except("of_y", "of_x").alias("less"))
-    links = (similarity.denominator * (F.col("size") - F.size("more"))
-             >= similarity.numerator * (F.col("size") + F.size("less")))
-    return both.withColumn("linked", links)
+    return pairs.join(left, "x").join(right, "y").select("x", "y", "of_x", "of_y").mapInArrow(
+        run, "x long, y long, size int, apart int, linked boolean, difference array<long>")
+
+
+def overlapping(size: np.ndarray, apart: np.ndarray, component: np.ndarray, owner: np.ndarray, shingle: np.ndarray,
+                ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of members in different components that may be similar, by the shingles seen of their differences.
+
+    ``owner`` and ``shingle`` list what is seen. What isn't seen may all be shared, so no similar pair is missed.
+    """
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    low, high = np.searchsorted(shingle, shingle, "left"), np.searchsorted(shingle, shingle, "right")
+    several = high - low > 1
+    by_owner = np.flatnonzero(several)[np.argsort(owner[several], kind="stable")]
+    unseen = apart - np.bincount(owner, minlength=len(size))
+    work = np.cumsum((high - low)[by_owner])
+    left, right, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    while start < len(by_owner):
+        stop = max(start + 1, int(np.searchsorted(work, (work[start - 1] if start else 0) + 2_000_000)))
+        stop = int(np.searchsorted(owner[by_owner], owner[by_owner[stop - 1]], "right"))  # all of a member's shingles
+        own = by_owner[start:stop]
+        n = (high - low)[own]
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[own], n)
+        x, y = np.repeat(owner[own], n), owner[at]
+        keep = (x < y) & (component[x] != component[y])
+        pairs, shared = np.unique(x[keep] * len(size) + y[keep], return_counts=True)
+        x, y = pairs // len(size), pairs % len(size)
+        allowed = (size[x] + size[y]) * ratio.numerator // ratio.denominator
+        likely = 2 * (shared + np.minimum(unseen[x], unseen[y])) >= apart[x] + apart[y] - allowed
+        left.append(x[likely])
+        right.append(y[likely])
+        start = stop
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of a pivot's group in different components whose differences from the pivot overlap enough."""
+    """Pairs of a pivot's group in different components whose differences from the pivot may overlap enough."""
     ratio = (1 - similarity) / (1 + similarity)
-    reach = (1 - similarity) * (1 + 1 / similarity) / (1 + similarity)  # k of a set and its largest partner, by size
+
+    def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        read = lambda name: table[name].to_numpy().astype(np.int64)
+        sets = [np.asarray(x.values) for x in table["difference"]]
+        x = read("x")
+        left, right = overlapping(read("size"), read("apart"), read("component"), np.repeat(np.arange(len(x)), [len(s) for s in sets]), np.concatenate(sets), ratio)
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(x[left], x[right])), pa.array(np.maximum(x[left], x[right]))], ["x", "y"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by group; the last group of a batch waits for the next."""
+        kept: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            key = np.stack([np.asarray(batch["y"]), np.asarray(batch["part"]).astype(np.int64)], axis=1)
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                if high > low:
+                    if kept and tuple(key[low]) != last:
+                        yield pairs(kept)
+                        kept = []
+                    kept.append(batch.slice(low, high - low))
+                    last = tuple(key[low])
+        if kept:
+            yield pairs(kept)
+
     members = (compared.join(components.withColumnRenamed("node", "x"), "x", "left")
-               .select("y", "x", "size", (F.size("more") + F.size("less")).alias("apart"),
-                       F.coalesce("component", "x").alias("component"),
-                       F.slice(F.concat("more", "less"), 1,
-                               F.floor(F.col("size") * float(reach) + 1e-6).cast("int") + 1).alias("difference")))
-    several = members.groupBy("y").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("y")
-    rows = members.join(several, "y").select("y", "x", "size", "apart", "component", F.posexplode("difference").alias("at", "shingle"))
-    other = rows.select("y", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("x", "size", "apart", "component", "at")])
-    allowed = F.floor((F.col("size") + F.col("size_2")) * float(ratio) + 1e-6)
-    overlap = F.ceil((F.col("apart") + F.col("apart_2") - allowed) / 2)
-    return (rows.join(other, ["y", "shingle"])
-            .where((F.col("x") < F.col("x_2")) & (F.col("component") != F.col("component_2"))
-                   & (F.col("at") <= F.col("apart") - overlap) & (F.col("at_2") <= F.col("apart_2") - overlap))
-            .select("x", F.col("x_2").alias("y")).distinct())
+               .withColumn("component", F.coalesce("component", "x")))
+    groups = (members.groupBy("y").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count(F.lit(1)).alias("_n"))
+              .where("_a != _b").select("y", (F.floor(F.col("_n") / GROUP_ROWS) + 1).alias("parts")))
+    rows = (members.join(groups, "y").withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
+            .select("y", "part", "x", "size", "apart", "component",
+                    F.filter("difference", lambda s: F.pmod(F.shiftrightunsigned(s, 24), F.col("parts")) == F.col("part")).alias("difference"))
+            .where("size(difference) > 0"))
+    return rows.repartition("y", "part").sortWithinPartitions("y", "part").mapInArrow(run, "x long, y long").distinct()
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
@@ -175,11 +255,12 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     kind = dict(docs.dtypes)["doc_id"]
     profiles = saved(docs.mapInArrow(_profiles(width), f"doc_id {kind}, n_shingles long, set_id long, sketch array<long>"), "profiles")
     alive = saved(_shared_elsewhere(profiles), "alive")
-    first = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(alive, "set_id")
-    chosen = first.select(F.col("doc_id").alias("chosen")).distinct()
-    classes = saved(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi").select("text")
-                    .mapInArrow(_classes(width), "set_id long, shingles array<long>")
-                    .join(alive, "set_id", "left_semi").dropDuplicates(["set_id"]), "classes")
+    chosen = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("chosen")).join(alive, "set_id")
+              .select("chosen", F.col("set_id").alias("wanted")))
+    if alive.count() <= BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+    classes = saved(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"])).select("wanted", "text")
+                    .mapInArrow(_classes(width), "set_id long, shingles binary"), "classes")
 
     signed = classes.mapInArrow(_signed(similarity), "signature long, set_id long")
     common = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
