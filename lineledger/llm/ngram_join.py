@@ -36,6 +36,7 @@ from lineledger.llm.graph import connected_components
 from lineledger.llm.tables import id_and_text, saved, sources
 
 SKETCH = 16  # smallest shingle hashes of a class that are looked up in other classes
+PAIRS = ((0, 1), (0, 2), (1, 2))  # of the three partitions of a group
 BYTES = 5  # kept of a shingle's hash when sets are compared
 GROUP_ROWS = 20_000  # members of a pivot's group beyond which its shingles are split over several tasks
 BROADCAST_IDS = 1_000_000  # 16 MB; with more, texts are shuffled by their id
@@ -93,7 +94,9 @@ def _classes(width: int):
 def signatures(sizes: np.ndarray, bounds: np.ndarray, values: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """(set, signature) for sets given as flat values with bounds.
 
-    A set signs in its own band and in the next if a similar set there may be the larger one.
+    A set signs in its own band and in the next if a similar set there may be the larger one. Two empty partitions say
+    nothing, but long sets of all kinds have some. So there are ``spare`` groups more than needed: similar sets then
+    agree in more than ``spare`` groups, and only sets with empty pairs in as many groups sign those.
     """
     owners, out = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     low, band = 1, 0
@@ -105,16 +108,20 @@ def signatures(sizes: np.ndarray, bounds: np.ndarray, values: np.ndarray, simila
         if differ and joins.any():
             chosen = np.flatnonzero(joins)
             take = np.repeat(joins, np.diff(bounds))
-            groups = (differ + 2) // 2
+            spare = differ // 24 + 1
+            groups = differ // 2 + 1 + spare
             cells = np.zeros((len(chosen), groups * 3), np.uint64)
             at = np.repeat(np.arange(len(chosen)), np.diff(bounds)[chosen])
             np.add.at(cells, (at, (W.mix(values[take]) % np.uint64(groups * 3)).astype(np.int64)),
                       W.mix(values[take] + np.uint64(1)))
-            cells = W.mix(cells).reshape(len(chosen), groups, 3)
+            cells = cells.reshape(len(chosen), groups, 3)
+            empty = np.stack([(cells[:, :, i] == 0) & (cells[:, :, j] == 0) for i, j in PAIRS], axis=2)
+            signs = ~empty | (empty.any(axis=2).sum(axis=1) > spare)[:, None, None]
+            cells = W.mix(cells)
             label = np.arange(groups * 3, dtype=np.uint64).reshape(groups, 3) + np.uint64(band << 40)
-            pairs = np.stack([cells[:, :, i] * np.uint64(3) + cells[:, :, j] for i, j in ((0, 1), (0, 2), (1, 2))], axis=2)
-            out.append(W.mix(pairs + W.mix(label)).ravel())
-            owners.append(np.repeat(chosen, groups * 3))
+            pairs = np.stack([cells[:, :, i] * np.uint64(3) + cells[:, :, j] for i, j in PAIRS], axis=2)
+            out.append(W.mix(pairs + W.mix(label))[signs])
+            owners.append(np.repeat(chosen, signs.sum(axis=(1, 2))))
         low, band = high, band + 1
     return np.concatenate(owners), np.concatenate(out)
 
