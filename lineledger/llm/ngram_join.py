@@ -178,7 +178,8 @@ def overlapping(size: np.ndarray, apart: np.ndarray, component: np.ndarray, owne
                 ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of members in different components that may be similar, by the shingles seen of their differences.
 
-    ``owner`` and ``shingle`` list what is seen. What isn't seen may all be shared, so no similar pair is missed.
+    ``owner`` and ``shingle`` list what is seen: in one common order, the first of each member's differences. A shared
+    shingle that isn't seen in both is unseen in the member whose list ends first, so no similar pair is missed.
     """
     order = np.argsort(shingle, kind="stable")
     owner, shingle = owner[order], shingle[order]
@@ -199,7 +200,7 @@ def overlapping(size: np.ndarray, apart: np.ndarray, component: np.ndarray, owne
         pairs, shared = np.unique(x[keep] * len(size) + y[keep], return_counts=True)
         x, y = pairs // len(size), pairs % len(size)
         allowed = (size[x] + size[y]) * ratio.numerator // ratio.denominator
-        likely = 2 * (shared + np.minimum(unseen[x], unseen[y])) >= apart[x] + apart[y] - allowed
+        likely = 2 * (shared + np.maximum(unseen[x], unseen[y])) >= apart[x] + apart[y] - allowed
         left.append(x[likely])
         right.append(y[likely])
         start = stop
