@@ -28,7 +28,9 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def add_audit(df: DataFrame, batch_id: str = DEFAULT_BATCH_ID,
               ingest_ts: _dt.datetime | None = None) -> DataFrame:
-    """Append ``_ingest_ts`` (one timestamp for the whole run) and ``_batch_id``."""
+    """Append ``_ingest_ts`` (one timestamp for the whole run; UTC if it names no zone) and ``_batch_id``."""
+    if ingest_ts is not None and ingest_ts.tzinfo is None:
+        ingest_ts = ingest_ts.replace(tzinfo=_dt.timezone.utc)
     ts = F.lit(ingest_ts).cast("timestamp") if ingest_ts is not None else F.current_timestamp()
     return df.withColumns({"_ingest_ts": ts, "_batch_id": F.lit(batch_id)})
 

@@ -80,7 +80,7 @@ class Scenario:
 
 @dataclass(frozen=True)
 class Slicer:
-    """Keep lines whose label is in ``include``, or not in ``exclude`` (NULL labels kept)."""
+    """Keep lines whose label is in ``include``, if given, and not in ``exclude`` (which keeps NULL labels)."""
 
     label: str
     include: tuple | None = None
@@ -100,22 +100,20 @@ class Slicer:
         if self.label != "year" or (self.include is None and self.exclude is None):
             return None
         key = F.col(LABELS["year"][1])
-        years = self.include if self.include is not None else self.exclude
-        within = None
-        for y in years:
-            r = key.between(int(y) * 10000 + 101, int(y) * 10000 + 1231)
-            within = r if within is None else within | r
-        if self.include is not None:
-            return within
-        return key.isNull() | ~within
+
+        def within(years: tuple) -> Column:
+            out = F.lit(False)
+            for y in years:
+                out = out | key.between(int(y) * 10000 + 101, int(y) * 10000 + 1231)
+            return out
+
+        kept = F.lit(True) if self.include is None else within(self.include)
+        return kept & (key.isNull() | ~within(self.exclude)) if self.exclude else kept
 
     def condition(self) -> Column:
         c = F.col(self.label)
-        if self.include is not None:
-            return c.isin(*self.include)
-        if self.exclude is not None:
-            return c.isNull() | ~c.isin(*self.exclude)
-        return F.lit(True)
+        kept = F.lit(True) if self.include is None else c.isin(*self.include)
+        return kept & (c.isNull() | ~c.isin(*self.exclude)) if self.exclude else kept
 
 
 REPORT_FILTER = (Slicer("year", exclude=(REPORT_EXCLUDED_YEAR,)),)
@@ -239,8 +237,7 @@ def _sales_order_level(star: Star, by: list[str], slicers, scenario: Scenario, w
         aggs.append(F.sum(q * freight_rate(F.col("shipping_mode"))).alias("_freight_units"))
     if scenario.moq > 0:
         aggs.append(F.count_if(q < F.lit(scenario.moq)).alias("_moq_lines"))
-    aggs += [F.max(F.col(b)).alias(b) for b in by]
-    return lines.groupBy(*_gkeys(by), "order_id").agg(*aggs).withColumn("_in_sales", F.lit(True))
+    return lines.groupBy(*_gkeys(by), *by, "order_id").agg(*aggs).withColumn("_in_sales", F.lit(True))
 
 
 def _fulfilment_order_level(star: Star, by: list[str], slicers) -> DataFrame:
@@ -262,8 +259,8 @@ def _fulfilment_order_level(star: Star, by: list[str], slicers) -> DataFrame:
         F.sum(F.when(late, depth)).alias("_depth_sum"),
         F.count(F.when(late, depth)).alias("_depth_n"),
     ]
-    aggs += [F.max(F.col(b)).alias(f"_f_{b}") for b in by]
-    return lines.groupBy(*_gkeys(by), "order_id").agg(*aggs).withColumn("_in_ful", F.lit(True))
+    labels = [F.col(b).alias(f"_f_{b}") for b in by]
+    return lines.groupBy(*_gkeys(by), *labels, "order_id").agg(*aggs).withColumn("_in_ful", F.lit(True))
 
 
 # Order-level parts and how they combine when order-level rows are rolled up to a coarser group.
@@ -294,7 +291,9 @@ def finish(orders: DataFrame, by: list[str], scenario: Scenario, want: Want, has
            has_ful: bool, group_cols: list[str] | None = None) -> DataFrame:
     """Per-group measures from order-level rows (grouped by ``group_cols``, default the label keys)."""
     gk = group_cols if group_cols is not None else [f"_g{i}" for i in range(len(by))]
-    aggs = [F.max(b).alias(b) for b in by]
+    # Labels follow from their keys, so grouping by both keeps the aggregation hash-based; rolled-up levels lack some.
+    labels = by if group_cols is None else []
+    aggs = [F.max(b).alias(b) for b in by if b not in labels]
     if has_sales:
         aggs += [
             F.sum("gross_sales").alias("gross_sales"),
@@ -324,7 +323,8 @@ def finish(orders: DataFrame, by: list[str], scenario: Scenario, want: Want, has
             aggs.append(F.sum(F.when(F.col("_has_late") & F.col("_in_sales"), F.col("net_sales")))
                         .alias("revenue_at_risk_late_sla"))
     keep = [c for c in gk if not c.startswith("_g")]
-    out = orders.groupBy(*gk).agg(*aggs).drop(*[c for c in gk if c not in keep])
+    out = orders.groupBy(*labels, *gk).agg(*aggs) if aggs else orders.select(*labels, *gk).distinct()
+    out = out.drop(*[c for c in gk if c not in keep])
     return derive(out, scenario, want, has_sales=has_sales, has_ful=has_ful)
 
 

@@ -96,46 +96,6 @@ def typed_lines(bronze: DataFrame) -> DataFrame:
     )
 
 
-def standardize_columns(df: DataFrame) -> DataFrame:
-    """Silver v2: *_std (trimmed, squeezed whitespace; zips unchanged) and canonical *_key columns."""
-    std = {f"{c}_std": standardize(F.col(c)) for c in STANDARDISED}
-    std.update({f"{z}_std": F.col(z) for z in ZIPS})
-    keys = {}
-    for c in KEYED:
-        s = F.col(f"{c}_std")
-        if c in COUNTRIES:
-            keys[f"{c}_key"] = canonical_country_key(s)
-        else:
-            keys[f"{c}_key"] = canonical_key(s, null_as_empty=c in ZIPS)
-    return df.withColumns(std).withColumns(keys)
-
-
-def apply_text_fixes(df: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Silver v3: *_clean = correction of the *_std value (exact match), else the value; plus *_clean_key.
-
-    Corrections are a short hand-kept list, so each lookup is a broadcast hash join (after a
-    size check). Corrections never chain: a repaired value is not looked up again.
-    """
-    fixes = corrections.select("field", "bad_value", "good_value")
-    out = df
-    for col, field in REPAIRED.items():
-        lookup = bounded_broadcast(
-            fixes.filter(F.col("field") == field)
-            .groupBy(F.col("bad_value").alias(f"_bad_{col}"))
-            .agg(F.max("good_value").alias(f"_good_{col}"))
-        )
-        out = out.join(lookup, out[f"{col}_std"] == lookup[f"_bad_{col}"], "left")
-        out = (
-            out.withColumn(f"{col}_clean", F.coalesce(F.col(f"_good_{col}"), F.col(f"{col}_std")))
-            .drop(f"_bad_{col}", f"_good_{col}")
-        )
-    keys = {}
-    for col in REPAIRED:
-        c = F.col(f"{col}_clean")
-        keys[f"{col}_clean_key"] = canonical_country_key(c) if col in COUNTRIES else canonical_key(c)
-    return out.withColumns(keys)
-
-
 def text_dictionary(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every distinct raw value of the keyed text columns with its std, key, clean and clean_key forms.
 
@@ -168,27 +128,21 @@ def text_dictionary(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def dictionary_lookup(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Silver v2 and v3 text columns attached from the text dictionary (broadcast lookups)."""
+    """Silver v2 and v3 text columns attached from the text dictionary (Spark broadcasts it while it is small)."""
     out = df
     for c in KEYED:
         entry = dictionary.filter(F.col("column_name") == c)
         cols = [F.col("raw").alias(f"_raw_{c}"), F.col("std").alias(f"{c}_std"), F.col("key").alias(f"{c}_key")]
         if c in REPAIRED:
             cols += [F.col("clean").alias(f"{c}_clean"), F.col("clean_key").alias(f"{c}_clean_key")]
-        right = F.broadcast(entry.select(*cols))
+        right = entry.select(*cols)
         out = out.join(right, out[c].eqNullSafe(right[f"_raw_{c}"]), "left").drop(f"_raw_{c}")
     return out
 
 
-def silver(bronze: DataFrame, corrections: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
-    """The whole Silver chain as one lazy plan: v1 types, v2 standardisation, v3 repairs.
-
-    With a ``dictionary`` (see ``text_dictionary``; the caller checks it is small enough to
-    broadcast) the text forms are looked up per line; without one they are computed per line.
-    """
+def silver(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The whole Silver chain as one lazy plan: v1 types, then v2 standardised and v3 repaired text by ``text_dictionary``."""
     typed = typed_lines(bronze)
-    if dictionary is not None:
-        derived = ([f"{c}_std" for c in STANDARDISED] + [f"{z}_std" for z in ZIPS] + [f"{c}_key" for c in KEYED]
-                   + [f"{c}_clean" for c in REPAIRED] + [f"{c}_clean_key" for c in REPAIRED])
-        return dictionary_lookup(typed, dictionary).select(*typed.columns, *derived)
-    return apply_text_fixes(standardize_columns(typed), corrections)
+    derived = ([f"{c}_std" for c in STANDARDISED] + [f"{z}_std" for z in ZIPS] + [f"{c}_key" for c in KEYED]
+               + [f"{c}_clean" for c in REPAIRED] + [f"{c}_clean_key" for c in REPAIRED])
+    return dictionary_lookup(typed, dictionary).select(*typed.columns, *derived)

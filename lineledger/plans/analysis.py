@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineledger.functions.arith import safe_div
-from lineledger.functions.text import standardize
 from lineledger.operators.customers import customer_activity, year_window
 from lineledger.operators.measures import (
     MOQ_PENALTY_PER_LINE, Scenario, Slicer, Star, Want, base_rebate, blank_add, distinct_count, join_groups,
@@ -158,7 +157,7 @@ def visible_markets(w: Warehouse, user: str, role: str) -> DataFrame:
     access = w.source("market_access")
 
     def norm(c):
-        return F.lower(standardize(c))
+        return F.lower(F.trim(c))
 
     grants = access.filter((norm(F.col("UserEmail")) == norm(F.lit(user))) & F.col("MARKET").isNotNull()) \
         .select(norm(F.col("MARKET")).alias("_m")).distinct()
@@ -299,21 +298,22 @@ def approx_distinct_by_month(spark: SparkSession, source_dir: str, lg_config_k:
         F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("approx_orders"))
 
 
-def sliced_summary(spark: SparkSession, source_dir: str, year_include=None, year_exclude=(2018,),
+def sliced_summary(spark: SparkSession, source_dir: str, year_include=None, year_exclude=None,
                    market_include=None, market_exclude=None, shipping_mode_include=None,
                    shipping_mode_exclude=None, category_include=None, category_exclude=None,
                    segment_include=None, segment_exclude=None) -> DataFrame:
-    """Sales and delivery measures per market under include/exclude slicers (ANDed) on both facts."""
+    """Sales and delivery measures per market under include/exclude slicers (ANDed) on both facts.
+
+    Without any year list, the incomplete year 2018 is left out.
+    """
+    if year_include is None and year_exclude is None:
+        year_exclude = (2018,)
     spec = [("year", year_include, year_exclude), ("market", market_include, market_exclude),
             ("shipping_mode", shipping_mode_include, shipping_mode_exclude),
             ("category_name", category_include, category_exclude),
             ("customer_segment", segment_include, segment_exclude)]
-    slicers = []
-    for label, inc, exc in spec:
-        if inc is not None:
-            slicers.append(Slicer(label, include=tuple(inc)))
-        elif exc is not None:
-            slicers.append(Slicer(label, exclude=tuple(exc)))
+    slicers = [Slicer(label, None if inc is None else tuple(inc), None if exc is None else tuple(exc))
+               for label, inc, exc in spec if inc is not None or exc]
     s = summarize(star_of(spark, source_dir), ["market"], slicers=slicers, want=Want(fulfilment=True, freight=True))
     return s.filter(F.col("orders").isNotNull() | F.col("fulfilment_orders").isNotNull()) \
         .select("market", "net_sales", "orders", "late_rate", "net_commercial_margin")

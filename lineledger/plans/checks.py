@@ -44,7 +44,8 @@ def table_row_counts(spark: SparkSession, source_dir: str, expected: dict[str, i
     """Row count of every Silver, Gold and enriched table, optionally against expected counts."""
     w = _wh(spark, source_dir)
     names = ["silver"] + GOLD_TABLES + ENRICHED_TABLES
-    return quality.table_counts(spark, w.build(names), expected)
+    counts = [("silver_build" if name == "silver" else name, n) for name, n in w.build(names)]
+    return quality.table_counts(spark, counts, expected)
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from lineledger.sources.store import new_run_id
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.open(spark, source_dir)
+    return Warehouse.open(spark, source_dir, recheck=True)
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:

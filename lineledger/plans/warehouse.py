@@ -47,9 +47,6 @@ def _code_identity() -> str:
 
 
 CODE_IDENTITY = _code_identity()
-# Largest text dictionary (distinct spellings of all keyed columns) looked up by broadcast;
-# beyond it Silver computes the text forms per line instead.
-DICTIONARY_BROADCAST_ROWS = 2_000_000
 
 
 def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
@@ -63,8 +60,7 @@ def _builders() -> dict[str, Callable[["Warehouse"], DataFrame]]:
         "text_dictionary": lambda w: text_dictionary(bronze_ops.normalize_columns(w.source("order_lines_raw")),
                                                      w.table("text_fixes")),
         "silver": lambda w: silver_chain(
-            w.table("bronze"), w.table("text_fixes"),
-            w.table("text_dictionary") if w.row_count("text_dictionary") <= DICTIONARY_BROADCAST_ROWS else None),
+            w.table("bronze"), w.table("text_dictionary")),
         "dim_date": lambda w: star.dim_date(w.table("silver")),
         "dim_customer": lambda w: star.dim_customer(w.table("silver")),
         "dim_product": lambda w: star.dim_product(w.table("silver")),
@@ -92,6 +88,13 @@ ALL_TABLES = SILVER_TABLES + GOLD_TABLES + ENRICHED_TABLES
 _OPEN: dict[tuple[int, str, str], "Warehouse"] = {}
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Order times are local times without a zone; another session zone would shift those that it skips."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone.upper().removeprefix("ETC/") not in ("UTC", "GMT", "Z", "UCT", "ZULU", "UNIVERSAL", "+00:00", "+0", "GMT+0", "GMT0"):
+        raise RuntimeError(f"spark.sql.session.timeZone is {zone}: set it to UTC")
+
+
 class Warehouse:
     """Build-on-first-use access to every layer derived from ``source_dir``."""
 
@@ -104,17 +107,23 @@ class Warehouse:
         self.batch_id = batch_id
         self._ingest_ts: _dt.datetime | None = ingest_ts
         self._fixed_ts = ingest_ts is not None
-        self.root = root or f"{work_root(spark)}/lineledger/{self.fingerprint()}"
+        require_utc(spark)
+        self.inputs = self.fingerprint()
+        self.root = root or f"{work_root(spark)}/lineledger/{self.inputs}"
         self.store = TableStore(spark, self.root)
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """The shared warehouse of ``source_dir`` for this session (built lazily, reused)."""
+    def open(cls, spark: SparkSession, source_dir: str, recheck: bool = False) -> "Warehouse":
+        """The shared warehouse of ``source_dir`` for this session (built lazily, reused).
+
+        With ``recheck``, as in every build job, inputs that changed since start a new warehouse; reports then
+        read that one too.
+        """
         key = (id(spark), spark.sparkContext.applicationId, source_dir.rstrip("/"))
-        if key not in _OPEN:
+        if key not in _OPEN or (recheck and _OPEN[key].inputs != _OPEN[key].fingerprint()):
             _OPEN[key] = cls(spark, source_dir)
         return _OPEN[key]
 

@@ -22,16 +22,17 @@ def bronze_stream(spark: SparkSession, landing_dir: str, pattern: str = "order_l
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw lines with clean names and per-micro-batch audit columns.
 
-    New export files land in ``landing_dir``; only names matching ``pattern`` are taken.
+    New export files land in ``landing_dir``; only files, and folders of part
+    files, whose names match ``pattern`` are taken.
 
     ``current_timestamp()`` is fixed per micro-batch in Structured Streaming, so every row of a
     batch carries the same ``_ingest_ts`` and a ``_batch_id`` derived from it.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    landed = f"{landing_dir.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(landing_dir)
+    raw = reader.parquet(landed)
     named = raw.toDF(*normalize_names(raw.columns))
     ts = F.current_timestamp()
     return named.withColumns({

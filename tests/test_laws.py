@@ -95,9 +95,9 @@ def test_key_uniqueness_and_nulls(spark):
 def test_schema_check_and_counts(spark, src):
     statuses = {r.status for r in layers.schema_check(spark, src).collect()}
     assert statuses == {"ok"}
-    counts = checks.table_row_counts(spark, src, expected={"silver": 1, "dim_discount_band": 6}).collect()
+    counts = checks.table_row_counts(spark, src, expected={"silver_build": 1, "dim_discount_band": 6}).collect()
     by_name = {r.table_name: r for r in counts}
-    assert by_name["silver"].matches is False and by_name["dim_discount_band"].matches is True
+    assert by_name["silver_build"].matches is False and by_name["dim_discount_band"].matches is True
     assert by_name["fact_sales"].expected_count is None and by_name["fact_sales"].matches is None
 
 
