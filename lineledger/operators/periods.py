@@ -103,6 +103,28 @@ def monthly_late_rates(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
     )
 
 
+def regional_late_rates(star: Star) -> DataFrame:
+    """Per order region and calendar month: late_rate, and late_rate_3m over the three months ending it.
+
+    An order counts once in a window, however many of its months the window holds.
+    """
+    lines = star.lines("fact_fulfilment", ["order_region", "month_sort"], columns=["order_id", "late_delivery_risk"]).where("month_sort is not null")
+    orders = (lines.groupBy("order_region", month_index(F.col("month_sort")).alias("m"), "order_id")
+              .agg(F.max(F.col("late_delivery_risk") == 1).alias("late")))
+
+    def rate(rows: DataFrame, name: str) -> DataFrame:
+        share = safe_div(nullif_zero(F.count_if("late")), F.count(F.lit(1)))
+        return rows.groupBy(F.col("order_region").alias("_region"), F.col("m").alias("_m")).agg(share.alias(name))
+
+    windows = (orders.withColumn("m", F.explode(F.sequence("m", F.col("m") + 2)))
+               .groupBy("order_region", "m", "order_id").agg(F.max("late").alias("late")))
+    out = star.table("dim_channel").select("order_region").distinct().crossJoin(calendar_months(star).select("year_month", "m"))
+    for rows, name in ((orders, "late_rate"), (windows, "late_rate_3m")):
+        found = rate(rows, name)
+        out = out.join(found, out["order_region"].eqNullSafe(found["_region"]) & (out["m"] == found["_m"]), "left").drop("_region", "_m")
+    return out.select("order_region", "year_month", "late_rate", "late_rate_3m")
+
+
 def monthly_comparison(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
     """Per calendar month: net sales and orders with YTD, same month last year, YoY and rolling 12 months."""
     lines = star.lines("fact_sales", ["month_sort"], slicers, columns=["net_sales"]) \

@@ -13,6 +13,11 @@ def late_rate_rolling_3m(spark: SparkSession, source_dir: str) -> DataFrame:
     return periods.monthly_late_rates(star_of(spark, source_dir)).select("year_month", "late_rate", "late_rate_3m")
 
 
+def late_rate_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rate per order region and month next to its three-month rate: where lateness starts before a market shows it."""
+    return periods.regional_late_rates(star_of(spark, source_dir))
+
+
 def period_comparison_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net sales and orders with YTD, last year, YoY % and rolling twelve months."""
     return periods.monthly_comparison(star_of(spark, source_dir)).drop("m")
