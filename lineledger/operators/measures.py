@@ -347,6 +347,18 @@ def summarize(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = ()
     return finish(orders, by, scenario, want, has_sales, has_ful)
 
 
+def sales_sums(star: Star, by: Iterable[str] = (), slicers: Iterable[Slicer] = ()) -> DataFrame:
+    """Additive sales measures per group, and the rates and the rebate that follow from them.
+
+    Sums need no order-level step: lines are added up per group before anything is shuffled.
+    """
+    by, sums = list(by), ["gross_sales", "net_sales", "profit", "quantity", "discount_amount"]
+    out = star.lines("fact_sales", by, slicers, columns=sums).groupBy(*by).agg(*[F.sum(c).alias(c) for c in sums])
+    return out.select("*", safe_div(F.col("discount_amount"), F.col("gross_sales")).alias("effective_discount_rate"),
+                      safe_div(F.col("profit"), F.col("net_sales")).alias("gross_margin_pct"),
+                      base_rebate(F.col("net_sales")).alias("rebate_accrual"))
+
+
 def summarize_levels(star: Star, levels: list[list[str]], slicers: Iterable[Slicer] = (),
                      scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
     """``summarize`` at several nested groupings (e.g. detail, subtotal, total) from one pass.

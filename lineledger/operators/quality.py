@@ -41,47 +41,37 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def fk_flags(fact: DataFrame, paths: list[tuple[str, str, str]], dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact fk columns plus one ``_hit_<fk>`` flag per path (true when the key exists in the dimension).
+def fk_keys(fact_name: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every key that a fact uses: fact, dimension, fk_column, key (text), its lines, and whether the dimension has it.
 
-    Each dimension's distinct keys are left-joined once; small ones are broadcast by the caller.
+    The fact is read once and its keys are counted before they meet the dimensions. Each path also has a row for a
+    NULL key of no lines, so that an empty fact shows its paths.
     """
-    df = fact.select(*[fk for fk, _d, _k in paths])
-    for fk, dim, key in paths:
-        keys = dims[dim].select(F.col(key).cast(dict(fact.dtypes)[fk]).alias(f"_k_{fk}")).distinct() \
-            .withColumn(f"_hit_{fk}", F.lit(True))
-        df = df.join(keys, df[fk] == keys[f"_k_{fk}"], "left").drop(f"_k_{fk}")
-    return df
+    paths = FK_PATHS[fact_name]
+
+    def each(key) -> F.Column:
+        return F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(fk).alias("fk_column"), key(fk).cast("string").alias("key"))
+                                  for fk, d, _k in paths]))
+
+    used = (fact.select(each(F.col)).groupBy("dimension", "fk_column", "key").agg(F.count(F.lit(1)).alias("lines"))
+            .unionByName(fact.sparkSession.range(1).select(each(lambda _fk: F.lit(None))).withColumn("lines", F.lit(0).cast("long"))))
+    known = union_all([dims[d].select(F.lit(d).alias("_dimension"), F.col(k).cast("string").alias("_key")).distinct()
+                       for d, k in sorted({(d, k) for _fk, d, k in paths})])
+    joined = used.join(known, (F.col("dimension") == F.col("_dimension")) & (F.col("key") == F.col("_key")), "left")
+    return joined.select(F.lit(fact_name).alias("fact"), "dimension", "fk_column", "key", "lines", F.col("_key").isNotNull().alias("found"))
 
 
 def fk_missing_counts(fact_name: str, fact: DataFrame, dims: dict[str, DataFrame],
                       null_is_missing: bool) -> DataFrame:
     """One row per path: fact, dimension, fk_column, rows, missing."""
-    paths = FK_PATHS[fact_name]
-    flagged = fk_flags(fact, paths, dims)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for fk, _d, _k in paths:
-        absent = F.col(f"_hit_{fk}").isNull()
-        cond = absent if null_is_missing else (absent & F.col(fk).isNotNull())
-        aggs.append(F.count_if(cond).alias(f"m_{fk}"))
-    one = flagged.agg(*aggs)
-    return one.select(
-        F.lit(fact_name).alias("fact"), "rows",
-        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(fk).alias("fk_column"),
-                                     F.col(f"m_{fk}").alias("missing")) for fk, d, _k in paths])).alias("_p"),
-    ).select("fact", "_p.dimension", "_p.fk_column", "rows", "_p.missing")
+    missing = ~F.col("found") if null_is_missing else ~F.col("found") & F.col("key").isNotNull()
+    return fk_keys(fact_name, fact, dims).groupBy("fact", "dimension", "fk_column").agg(
+        F.sum("lines").alias("rows"), F.sum(F.when(missing, F.col("lines")).otherwise(0)).alias("missing"))
 
 
 def fk_orphans(fact_name: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-null fk values absent from their dimension: fact, fk_column, orphan (text)."""
-    paths = FK_PATHS[fact_name]
-    flagged = fk_flags(fact, paths, dims)
-    parts = [
-        flagged.filter(F.col(fk).isNotNull() & F.col(f"_hit_{fk}").isNull())
-        .select(F.lit(fact_name).alias("fact"), F.lit(fk).alias("fk_column"), F.col(fk).cast("string").alias("orphan"))
-        for fk, _d, _k in paths
-    ]
-    return union_all(parts).distinct()
+    return fk_keys(fact_name, fact, dims).where("not found and key is not null").select("fact", "fk_column", F.col("key").alias("orphan"))
 
 
 def key_uniqueness(df: DataFrame, table: str, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lineledger.functions.arith import safe_div
 from lineledger.operators.customers import customer_activity, year_window
 from lineledger.operators.measures import (
     MOQ_PENALTY_PER_LINE, Scenario, Slicer, Star, Want, base_rebate, blank_add, distinct_count, join_groups,
-    summarize, summarize_levels,
+    sales_sums, summarize, summarize_levels,
 )
 from lineledger.operators.presentation import group_average, trend, with_rank
 from lineledger.operators.presentation import kpi_status as kpi_status_label
@@ -106,7 +106,7 @@ def rebate_and_true_profit(spark: SparkSession, source_dir: str, surcharge: floa
 
 def net_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product name's share of its category name's net sales."""
-    s = summarize(star_of(spark, source_dir), ["category_name", "product_name"])
+    s = sales_sums(star_of(spark, source_dir), ["category_name", "product_name"])
     total = F.sum("net_sales").over(Window.partitionBy("category_name"))
     return s.select("category_name", "product_name", "net_sales", safe_div(F.col("net_sales"), total).alias("share"))
 
@@ -114,9 +114,9 @@ def net_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of every product name by net sales within every market (no sales ranks as 0)."""
     star = star_of(spark, source_dir)
-    sales = summarize(star, ["market", "product_name"])
+    sales = sales_sums(star, ["market", "product_name"])
     names = star.table("dim_product").select("product_name").distinct()
-    grid = star.dim("dim_market").crossJoin(F.broadcast(names))
+    grid = star.dim("dim_market").crossJoin(names)
     out = join_groups(grid, sales.select("market", "product_name", "net_sales"), ["market", "product_name"])
     ranked = with_rank(out, "net_sales", "product_rank", partition_by=("market",), blank_as_zero=True)
     return ranked.select("market", "product_name", "net_sales", "product_rank")
@@ -125,7 +125,7 @@ def product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def rank_category_names(star: Star, slicers=(), measure: str = "discount_amount",
                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Every category name of dim_category with ``measure`` (NULL when no lines) and its dense rank."""
-    s = summarize(star, ["category_name"], slicers=slicers, want=Want(freight=bool(extra)))
+    s = sales_sums(star, ["category_name"], slicers)
     names = star.table("dim_category").select("category_name").distinct()
     out = join_groups(names, s.select("category_name", measure, *[c for c in extra if c != measure]),
                       ["category_name"])
@@ -273,7 +273,7 @@ def levels(star: Star, slicers, measures: list[str], scenario: Scenario = Scenar
 
 def group_benchmark_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly net sales with the plain mean across months and a least-squares trend."""
-    s = summarize(star_of(spark, source_dir), ["year_month"]).filter(F.col("year_month").isNotNull())
+    s = sales_sums(star_of(spark, source_dir), ["year_month"]).filter(F.col("year_month").isNotNull())
     return with_benchmark_trend(s.select("year_month", "net_sales"), "net_sales")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lineledger.functions.arith import safe_div
 from lineledger.operators import quality
-from lineledger.operators.measures import Star
 from lineledger.operators.silver import STANDARDISED
 from lineledger.plans.warehouse import Warehouse
 from lineledger.schemas import ENRICHED_TABLES, GOLD_TABLES
@@ -25,8 +24,7 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _dims(w: Warehouse) -> dict[str, DataFrame]:
-    star: Star = w.star()
-    return {d: star.dim(d) for d, _k in DIM_KEYS}
+    return {d: w.table(d) for d, _k in DIM_KEYS}
 
 
 def layer_count_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,14 +116,10 @@ def fk_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing foreign keys per path (NULL counts as missing) with the sorted orphan values."""
     w = _wh(spark, source_dir)
     dims = _dims(w)
-    counts = quality.union_all([quality.fk_missing_counts(f, w.table(f), dims, null_is_missing=True) for f in FACTS])
-    orphans = quality.union_all([quality.fk_orphans(f, w.table(f), dims) for f in FACTS]) \
-        .groupBy("fact", "fk_column").agg(F.array_sort(F.collect_list("orphan")).alias("orphan_keys"))
-    return (
-        counts.join(orphans, ["fact", "fk_column"], "left")
-        .select("fact", "fk_column", "missing",
-                F.coalesce(F.col("orphan_keys"), F.array().cast("array<string>")).alias("orphan_keys"))
-    )
+    keys = quality.union_all([quality.fk_keys(f, w.table(f), dims) for f in FACTS])
+    return keys.groupBy("fact", "fk_column").agg(
+        F.sum(F.when(F.col("found"), 0).otherwise(F.col("lines"))).alias("missing"),
+        F.array_sort(F.collect_list(F.when(~F.col("found"), F.col("key")))).alias("orphan_keys"))
 
 
 def fk_coverage_long(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lineledger.functions.arith import safe_div
 from lineledger.operators import enrich
 from lineledger.operators.joins import bounded_broadcast
+from lineledger.operators.measures import base_rebate
 from lineledger.operators.star import channel_key
 from lineledger.plans.warehouse import Warehouse
 
@@ -69,6 +70,21 @@ def rebate_by_contract_tier(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("annual_spend") * F.col("rebate_pct")).alias("rebate_amount"))
 
 
+def customer_rebate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per market, the rebate from customers' contract tiers next to the report's volume-tiered accrual.
+
+    A tier follows the customer's spend of the year in all markets. Sales without an order date or a tier earn nothing.
+    """
+    rates = rebate_by_contract_tier(spark, source_dir).select("customer_id", "year", "rebate_pct")
+    sales = _wh(spark, source_dir).star().lines("fact_sales", ["market", "year"], columns=["customer_id", "net_sales"]) \
+        .groupBy("market", "customer_id", F.col("year").cast("int").alias("year")).agg(F.sum("net_sales").alias("net_sales"))
+    out = sales.join(rates, ["customer_id", "year"], "left").groupBy("market").agg(
+        F.sum("net_sales").alias("net_sales"),
+        F.coalesce(F.sum(F.col("net_sales") * F.col("rebate_pct")), F.lit(0.0)).alias("contract_rebate"))
+    out = out.withColumn("report_rebate", base_rebate(F.col("net_sales")))
+    return out.withColumn("difference", F.col("contract_rebate") - F.col("report_rebate"))
+
+
 def otif_lite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders per order month with no late and no cancelled line."""
     lines = _wh(spark, source_dir).star().lines("fact_fulfilment", ["year_month"],

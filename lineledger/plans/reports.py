@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lineledger.functions.arith import safe_div
 from lineledger.operators import periods
 from lineledger.operators.customers import customer_activity, month_window, year_window
-from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, summarize
+from lineledger.operators.measures import REPORT_FILTER, Slicer, Want, sales_sums, summarize
 from lineledger.operators.presentation import group_average, having, kpi_status, sort_result, top_n, with_rank
 from lineledger.plans.analysis import axis_label, levels, rank_category_names, star_of
 
@@ -86,7 +86,7 @@ def top10_category_margins(spark: SparkSession, source_dir: str, axis: str = "ca
 def sales_by_axis(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
     """Net sales per member of the chosen axis."""
     label = axis_label(axis)
-    return _report(spark, source_dir, [label], Want()).select(F.col(label).alias("member"), "net_sales")
+    return sales_sums(star_of(spark, source_dir), [label], REPORT_FILTER).select(F.col(label).alias("member"), "net_sales")
 
 
 def cost_composition(spark: SparkSession, source_dir: str, axis: str = "category") -> DataFrame:
@@ -132,14 +132,14 @@ def discount_leakage(spark: SparkSession, source_dir: str, n: int = 20) -> DataF
 
 def discount_by_market(spark: SparkSession, source_dir: str) -> DataFrame:
     """Discount amount and effective rate per market with its status."""
-    s = _report(spark, source_dir, ["market"], Want())
+    s = sales_sums(star_of(spark, source_dir), ["market"], REPORT_FILTER)
     return s.select("market", "discount_amount", "effective_discount_rate",
                     kpi_status("effective_discount_rate").alias("discount_status"))
 
 
 def trade_spend_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly discount and rebate accrual with the mean monthly rebate as benchmark."""
-    s = _report(spark, source_dir, ["year_month"], Want()).filter(F.col("year_month").isNotNull())
+    s = sales_sums(star_of(spark, source_dir), ["year_month"], REPORT_FILTER).filter(F.col("year_month").isNotNull())
     out = group_average(s, "rebate_accrual", "avg_rebate_benchmark")
     return out.select("year_month", "discount_amount", "rebate_accrual", "avg_rebate_benchmark")
 
