@@ -2,7 +2,9 @@
 
 1. Of every twelve neighbouring runs of eight words, the one with the smallest hash is a seed. Two texts that share
    nineteen words in a row share a seed there.
-2. Each seed is matched with the smallest doc_id that has it, so a passage in n documents gives n - 1 matches.
+2. Each seed is matched with the smallest doc_id that has it, and with the smallest that also has the words after it,
+   nearly as many as a passage needs. So common lines that many documents hold don't hide who shares a whole passage,
+   and a passage in n documents still gives at most two matches for each seed and document.
 3. The matches of two documents are chained: both positions must rise, and gaps cost by their length. A Fenwick tree
    gives the best predecessor (Abouelhoda and Ohlebusch, 2005).
 4. Chains are aligned word by word along their diagonals and extended at both ends.
@@ -32,8 +34,8 @@ MISMATCH = 4  # equal words that make up for a different one
 DROP = 40  # loss of score at which a part ends
 
 
-def seeds(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word in it, hash) of the seeds of a slice.
+def seeds(words: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word in it, hash, hash of the ``reach`` words from there, whether the text has that many) of a slice's seeds.
 
     Where a few words come again and again, the same seed follows itself closely. Its second, third ... place then
     counts as another seed, so that two such stretches match in step.
@@ -50,22 +52,26 @@ def seeds(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < WINDOW)):
         chosen[bounds[i] + key[bounds[i] : bounds[i + 1]].argmin()] = True
     taken = np.flatnonzero(chosen)
-    owner, at, key = owner[taken], first[taken] - words.bounds[owner[taken]], key[taken]
+    owner, start, key = owner[taken], first[taken], key[taken]
+    at, whole = start - words.bounds[owner], start + reach <= words.bounds[owner + 1]
+    stretch = np.zeros(len(at), np.uint64)
+    stretch[whole] = W.combine(words.hash, start[whole], reach)
     order = np.lexsort((at, W.mix(key + owner.astype(np.uint64))))
     again = np.zeros(len(at), bool)
     again[1:] = (key[order][1:] == key[order][:-1]) & (owner[order][1:] == owner[order][:-1]) & (np.diff(at[order]) <= 2 * WINDOW)
     place = np.arange(len(at))
     rank = np.zeros(len(at), np.uint64)
     rank[order] = place - np.maximum.accumulate(np.where(again, 0, place))
-    return owner, at, np.where(rank > 0, W.mix(key + rank), key)
+    return owner, at, np.where(rank > 0, W.mix(key + rank), key), stretch, whole
 
 
-def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeded(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in W.slices(batch["text"]):
-            owner, at, key = seeds(part.lowered().words())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner + part.first)), pa.array(at.astype(np.int32)),
-                                              pa.array(key.view(np.int64))], ["doc_id", "at", "seed"])
+            owner, at, key, stretch, whole = seeds(part.lowered().words(), reach)
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].take(pa.array(owner + part.first)), pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)),
+                pa.array(stretch.astype(np.uint32).view(np.int32), mask=~whole)], ["doc_id", "at", "seed", "stretch"])
 
 
 def chains(start: list[int], source: list[int], length: list[int]) -> list[list[int]]:
@@ -246,11 +252,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     """
     docs = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     kind = dict(docs.dtypes)["doc_id"]
-    found = docs.mapInArrow(_seeded, f"doc_id {kind}, at int, seed long")
+    reach = max(RUN, least_words - WINDOW + 1)  # a seed begins among the first WINDOW words of every exact repeat
+    found = docs.mapInArrow(lambda batches: _seeded(batches, reach), f"doc_id {kind}, at int, seed long, stretch int")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last")).where("source_id < _last").drop("_last")
     rows = saved(found.join(shared, "seed"), "seeds")
     origin = rows.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at")
+    whole = rows.where("stretch is not null")
+    holder = (whole.groupBy("seed", "stretch").agg(F.min(F.struct("doc_id", "at")).alias("_first"), F.max("doc_id").alias("_last"))
+              .where("_first.doc_id < _last").select("seed", "stretch", "_first"))
+    further = (whole.join(holder, ["seed", "stretch"]).where("doc_id > _first.doc_id and _first.doc_id > source_id")
+               .select("doc_id", F.col("_first.doc_id").alias("source_id"), "at", F.col("_first.at").alias("source_at")))
+    matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at").unionByName(further)
     chained = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at")
                     .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>")
                     .where(F.expr(f"parts[size(parts) - 3] + parts[size(parts) - 1] - parts[0] >= {RUN + 2}")), "chains")

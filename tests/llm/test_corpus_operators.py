@@ -95,6 +95,14 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2] == "Own words. and an end" and 4 not in left and len(left[6].split()) < 25 and 901 in left
 
 
+def test_passage_whose_pieces_earlier_documents_hold_one_by_one(spark):
+    shared = prose(76).split()
+    rows = [(i, f"{prose(30)} {' '.join(shared[i * 12 : i * 12 + 40])} {prose(30)}") for i in range(4)]
+    rows += [(i, f"{prose(40)} {' '.join(shared)} {prose(40)}") for i in (10, 11)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).where("doc_id = 11 and source_id = 10").collect()
+    assert [(r.first_word, r.n_words, r.source_word) for r in found] == [(40, 76, 40)]
+
+
 def test_shards_are_even_and_hold_every_row(spark):
     rows = sharding.shuffled_shards(spark.createDataFrame([(i % 50, None) for i in range(1003)], "doc_id long, extra string").repartition(7), 8).collect()
     sizes = [sorted(r.slot for r in rows if r.shard == s) for s in range(8)]
