@@ -1,7 +1,7 @@
 """Passages that repeat across documents, exactly or nearly, by collinear chaining.
 
-1. Of every twelve neighbouring runs of eight words, the one with the smallest hash is a seed. Two texts that share
-   nineteen words in a row share a seed there.
+1. Of every six neighbouring runs of six words, the one with the smallest hash is a seed. Two texts that share
+   eleven words in a row share a seed there, and one seed is enough for them to be compared.
 2. Each seed is matched with the smallest doc_id that has it, and with the smallest that also has the words after it,
    nearly as many as a passage needs. So common lines that many documents hold don't hide who shares a whole passage,
    and a passage in n documents still gives at most two matches for each seed and document.
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from lineledger.llm import words as W
 from lineledger.llm.tables import id_and_text, saved, sources
 
-RUN = 8  # words of a seed
-WINDOW = 12  # neighbouring runs of which one is a seed
+RUN = 6  # words of a seed
+WINDOW = 6  # neighbouring runs of which one is a seed
 BRIDGE = 40  # words between two matches on one diagonal that are taken as one fragment
 GAP_COST = 0.2  # of each word that a chain skips on either side
 MARGIN = 60  # words beyond a chain in which its alignment may go on
-MISMATCH = 4  # equal words that make up for a different one
-DROP = 40  # loss of score at which a part ends
+MISMATCH = 2  # equal words that make up for a different one
+DROP = 20  # loss of score at which a part ends
 
 
 def seeds(words: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ def seeds(words: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     stretch[whole] = W.combine(words.hash, start[whole], reach)
     order = np.lexsort((at, W.mix(key + owner.astype(np.uint64))))
     again = np.zeros(len(at), bool)
-    again[1:] = (key[order][1:] == key[order][:-1]) & (owner[order][1:] == owner[order][:-1]) & (np.diff(at[order]) <= 2 * WINDOW)
+    again[1:] = (key[order][1:] == key[order][:-1]) & (owner[order][1:] == owner[order][:-1]) & (np.diff(at[order]) <= 4 * WINDOW)
     place = np.arange(len(at))
     rank = np.zeros(len(at), np.uint64)
     rank[order] = place - np.maximum.accumulate(np.where(again, 0, place))
@@ -155,19 +155,28 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush(pa.Table.from_batches(kept))
 
 
+def _in_turn(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts of a column without those that equal the one before, and the bounds of each one's rows."""
+    new = np.ones(len(column), bool)
+    new[1:] = ~np.asarray(pc.equal(column.slice(1), column.slice(0, max(0, len(column) - 1))).fill_null(False))
+    first = np.flatnonzero(new)
+    return column.take(pa.array(first)), np.append(first, len(column))
+
+
 def _source_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The source's words around each chain, as hashes."""
     for batch in batches:
         parts = batch["parts"].to_pylist()
         begins, cut = [], []
-        for texts in W.slices(batch["text"]):
+        column, rows = _in_turn(batch["text"])
+        for texts in W.slices(column):
             words = texts.lowered().words()
             for i in range(len(texts)):
                 own = words.hash[words.bounds[i] : words.bounds[i + 1]].astype(np.uint32).view(np.int32)
-                chain = parts[texts.first + i]
-                low = max(0, min(chain[1::3]) - MARGIN)
-                begins.append(low)
-                cut.append(own[low : chain[-2] + chain[-1] + MARGIN])
+                for chain in parts[rows[texts.first + i] : rows[texts.first + i + 1]]:
+                    low = max(0, min(chain[1::3]) - MARGIN)
+                    begins.append(low)
+                    cut.append(own[low : chain[-2] + chain[-1] + MARGIN])
         ends = np.concatenate(([0], np.cumsum([len(x) for x in cut])))
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], batch["source_id"], batch["parts"], pa.array(begins, pa.int32()),
@@ -183,12 +192,31 @@ def diagonal(here: np.ndarray, there: np.ndarray, low: int, high: int, shift: in
     return out
 
 
-def align(here: np.ndarray, there: np.ndarray, parts: list[int]) -> list[tuple[int, int, int, float]]:
+def alike(same: np.ndarray, mismatch: float) -> list[tuple[int, int]]:
+    """(begin, end) of the stretches in which equal words outweigh different ones. ``same`` ends with false."""
+    found = []
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], same))))
+    first = best_end = last = score = best = 0
+    for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        score -= mismatch * (begin - last) if best else 0
+        if best and (score < 0 or score < best - DROP):
+            found.append((first, best_end))
+            best = 0
+        if not best:
+            first, score = begin, 0
+        score += end - begin
+        last = end
+        if score > best:
+            best, best_end = score, end
+    return [*found, (first, best_end)] if best else found
+
+
+def align(here: np.ndarray, there: np.ndarray, parts: list[int], similarity: float) -> list[tuple[int, int, int, float]]:
     """(first word, number, first word in the source, share of equal words) of the parts of a chain that are alike.
 
     ``parts`` holds start, source start and length of each fragment. Words are compared along the fragments'
     diagonals; between two fragments the change of diagonal is put where most words are equal. The aligned words are
-    then cut where different ones outweigh what came before.
+    then cut where different ones outweigh what came before, and once more, strictly, where too few are equal.
     """
     starts, shifts, ends = parts[::3], [b - a for a, b in zip(parts[::3], parts[1::3], strict=True)], [a + n for a, n in zip(parts[::3], parts[2::3], strict=True)]
     low, high = max(0, starts[0] - MARGIN), min(len(here), ends[-1] + MARGIN)
@@ -202,38 +230,29 @@ def align(here: np.ndarray, there: np.ndarray, parts: list[int]) -> list[tuple[i
         turns.append(turn)
         at = turn
     same = np.concatenate([*equal, diagonal(here, there, at, high, shifts[-1]), [False]])
+    strict = min(similarity / max(1 - similarity, 1e-9), DROP + 1)
     found = []
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], same))))
-    first = best_end = score = best = 0
-    for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        score -= MISMATCH * (begin - last) if best else 0
-        if best and (score < 0 or score < best - DROP):
-            found.append((first, best_end))
-            best = 0
-        if not best:
-            first, score = begin, 0
-        score += end - begin
-        last = end
-        if score > best:
-            best, best_end = score, end
-    if best:
-        found.append((first, best_end))
+    for a, b in alike(same, MISMATCH):
+        again = same[a:b].mean() < similarity
+        found += [(a + x, a + y) for x, y in alike(np.append(same[a:b], False), strict)] if again else [(a, b)]
     return [(low + a, b - a, low + a + shifts[bisect_right(turns, low + a) - 1], float(same[a:b].mean())) for a, b in found if b - a >= 2 * RUN]
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts, begins = batch["parts"].to_pylist(), np.asarray(batch["begins"])
         found, row = [], []
-        for texts in W.slices(batch["text"]):
+        column, rows = _in_turn(batch["text"])
+        for texts in W.slices(column):
             words = texts.lowered().words()
             for i in range(len(texts)):
                 own = words.hash[words.bounds[i] : words.bounds[i + 1]].astype(np.uint32).view(np.int32)
-                low = int(begins[texts.first + i])
-                chain = [x - low if k % 3 == 1 else x for k, x in enumerate(parts[texts.first + i])]
-                for first, count, source, same in align(own, np.asarray(batch["there"][texts.first + i].values), chain):
-                    found.append((first, count, source + low, same))
-                    row.append(texts.first + i)
+                for k in range(rows[texts.first + i], rows[texts.first + i + 1]):
+                    low = int(begins[k])
+                    chain = [x - low if n % 3 == 1 else x for n, x in enumerate(parts[k])]
+                    for first, count, source, same in align(own, np.asarray(batch["there"][k].values), chain, similarity):
+                        found.append((first, count, source + low, same))
+                        row.append(k)
         first, count, source, same = zip(*found, strict=True) if found else ((), (), (), ())
         row = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays([
@@ -264,12 +283,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
                .select("doc_id", F.col("_first.doc_id").alias("source_id"), "at", F.col("_first.at").alias("source_at")))
     matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at").unionByName(further)
     chained = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at")
-                    .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>")
-                    .where(F.expr(f"parts[size(parts) - 3] + parts[size(parts) - 1] - parts[0] >= {RUN + 2}")), "chains")
+                    .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>"), "chains")
     cut = chained.join(docs.select(F.col("doc_id").alias("source_id"), "text"), "source_id").select("doc_id", "source_id", "parts", "text").mapInArrow(
         _source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>")
     parts = saved(cut.join(docs, "doc_id").mapInArrow(
-        _aligned, f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
+        lambda batches: _aligned(batches, similarity), f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
         .where(F.col("similarity") >= similarity).distinct(), "parts")
 
     order = Window.partitionBy("doc_id").orderBy("first_word", "n_words", "source_id", "source_word")

@@ -103,6 +103,20 @@ def test_passage_whose_pieces_earlier_documents_hold_one_by_one(spark):
     assert [(r.first_word, r.n_words, r.source_word) for r in found] == [(40, 76, 40)]
 
 
+def test_passages_with_changed_words_are_found(spark):
+    rows, n = [], 40
+    for k, share in enumerate((0.05, 0.1, 0.15, 0.2)):
+        for i in range(n):
+            shared = prose(80).split()
+            changed = list(shared)
+            for at in DRAW.sample(range(1, 79), int(80 * share)):
+                changed[at] = f"other{at}"
+            rows += [(1000 * k + i, f"{prose(40)} {' '.join(shared)} {prose(40)}"), (1000 * k + 500 + i, f"{prose(70)} {' '.join(changed)} {prose(30)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).where("doc_id = source_id + 500").select("doc_id").distinct().collect()
+    recall = [sum(r.doc_id // 1000 == k for r in found) / n for k in range(4)]
+    assert min(recall[:3]) >= 0.95 and recall[3] >= 0.8, recall
+
+
 def test_shards_are_even_and_hold_every_row(spark):
     rows = sharding.shuffled_shards(spark.createDataFrame([(i % 50, None) for i in range(1003)], "doc_id long, extra string").repartition(7), 8).collect()
     sizes = [sorted(r.slot for r in rows if r.shard == s) for s in range(8)]
