@@ -8,7 +8,7 @@
 3. The matches of two documents are chained: both positions must rise, and gaps cost by their length. A Fenwick tree
    gives the best predecessor (Abouelhoda and Ohlebusch, 2005).
 4. Chains are aligned word by word along their diagonals and extended at both ends.
-5. Aligned parts that touch, from one source or several, make one passage.
+5. An aligned part counts if it is long enough by itself. Those that touch, from one source or several, make one passage.
 """
 
 from __future__ import annotations
@@ -288,7 +288,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         _source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>")
     parts = saved(cut.join(docs, "doc_id").mapInArrow(
         lambda batches: _aligned(batches, similarity), f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
-        .where(F.col("similarity") >= similarity).distinct(), "parts")
+        .where((F.col("similarity") >= similarity) & (F.col("n_words") >= least_words)).distinct(), "parts")
 
     order = Window.partitionBy("doc_id").orderBy("first_word", "n_words", "source_id", "source_word")
     before = F.max(F.col("first_word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -297,7 +297,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     return (parts.withColumn("_new", F.coalesce((F.col("first_word") > before + 2).cast("int"), F.lit(0)))
             .withColumn("_passage", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumns({"passage_word": begins, "passage_words": F.max(F.col("first_word") + F.col("n_words")).over(passage) - begins})
-            .where(F.col("passage_words") >= least_words).drop("_new", "_passage"))
+            .drop("_new", "_passage"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -117,6 +117,12 @@ def test_passages_with_changed_words_are_found(spark):
     assert min(recall[:3]) >= 0.95 and recall[3] >= 0.8, recall
 
 
+def test_short_lines_of_several_documents_are_no_passage(spark):
+    lines = [prose(35) for _ in range(4)]
+    rows = [(i, f"{prose(30)} {line} {prose(30)}") for i, line in enumerate(lines)] + [(10, " ".join(lines))]
+    assert passages.repeated_passages(spark.createDataFrame(rows, DOCS)).count() == 0
+
+
 def test_shards_are_even_and_hold_every_row(spark):
     rows = sharding.shuffled_shards(spark.createDataFrame([(i % 50, None) for i in range(1003)], "doc_id long, extra string").repartition(7), 8).collect()
     sizes = [sorted(r.slot for r in rows if r.shard == s) for s in range(8)]
