@@ -73,6 +73,12 @@ def test_main_text_without_template(spark):
     assert (found[8].text, found[9].text, found[10].text) == ("", "", "deep")
 
 
+def test_class_names_of_the_layout_hide_no_article():
+    for page in ('<body class="no-sidebar"><article>{}</article>', '<div class="page sidebar-left"><main>{}</main></div>',
+                 '<article class="post has-comments">{}</article>', '<div class="has-sidebar"><p>{}</p></div>'):
+        assert page_text.text_of(page.format("Own text") + '<div class="comments"><article>Me</article></div>', None) == "Own text"
+
+
 def test_benchmark_items_are_found(spark):
     items = [(1, prose(30)), (2, prose(3)), (3, None), (4, ""), (5, prose(25))]
     near = items[4][1].split()
