@@ -73,6 +73,15 @@ def test_main_text_without_template(spark):
     assert (found[8].text, found[9].text, found[10].text) == ("", "", "deep")
 
 
+def test_constant_text_of_articles_and_copies_is_kept(spark):
+    pages = [f"<div>Always here</div><article><h2>Method</h2><p>Step {i}</p></article>" for i in range(6)]
+    quoting = "<div>Always here</div><section><p>Say 9</p><blockquote>Quoted</blockquote></section>"
+    plain = [f"<div>Always here</div><section><p>Say {i}</p></section>" for i in range(3)]
+    rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)] + [(10 + i, "http://b.example/", p) for i, p in enumerate([quoting] * 3 + plain)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2] == "Method\n\nStep 2" and found[10] == "Say 9\n\nQuoted" and found[14] == "Say 1"
+
+
 def test_class_names_of_the_layout_hide_no_article():
     for page in ('<body class="no-sidebar"><article>{}</article>', '<div class="page sidebar-left"><main>{}</main></div>',
                  '<article class="post has-comments">{}</article>', '<div class="has-sidebar"><p>{}</p></div>'):
