@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineledger.sources.store import work_root
@@ -42,3 +42,19 @@ def numbered(df: DataFrame, groups: list[str], order: Column, blocks: int, out:
             .join(starts, [*groups, "_block"])
             .withColumn(out, (F.col("_start") + F.col("_rank")).cast("long"))
             .drop("_at", "_block", "_rank", "_start"))
+
+
+class Versions:
+    """Successive versions of one intermediate table; a version goes once the next one is completely written."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._path = spark, name, None
+
+    def following(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the version before, and read it back."""
+        before, self._path = self._path, f"{work_root(self._spark)}/llm/{self._name}-{uuid.uuid4().hex}"
+        df.write.parquet(self._path)
+        if before:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return self._spark.read.parquet(self._path)
