@@ -209,6 +209,11 @@ def base_rebate(net: Column) -> Column:
     return expr.otherwise(net * REBATE_BASE_RATE)
 
 
+def days_late(variance: Column) -> Column:
+    """Days after the schedule; 0 if early, and also if the variance is unknown, since no delay is on record."""
+    return F.greatest(variance, F.lit(0))
+
+
 @dataclass
 class Want:
     """Which families of measures a query needs (only those are computed)."""
@@ -245,7 +250,7 @@ def _fulfilment_order_level(star: Star, by: list[str], slicers) -> DataFrame:
             "shipping_days_variance"]
     lines = star.lines("fact_fulfilment", by, slicers, columns=cols)
     late = F.col("late_delivery_risk") == 1
-    depth = F.greatest(F.col("shipping_days_variance"), F.lit(0))
+    depth = days_late(F.col("shipping_days_variance"))
     aggs = [
         F.max(late).alias("_has_late"),
         F.max(F.col("late_delivery_risk") == 0).alias("_has_on_time"),

@@ -5,7 +5,7 @@ through window functions over the calendar - a table bounded by the number of da
 by the data. Distinct order counts cannot be added across months; they are counted with
 interval events per order (see ``rolling_order_counts``), linear in order-months. The generic
 ``over_period`` instead maps each line to the windows that hold it, which works for any
-measure.
+measure; ``operators/windows.py`` gives the common ones without copying lines.
 """
 
 from __future__ import annotations
@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from lineledger.functions.arith import nullif_zero, safe_div
 from lineledger.operators.measures import Scenario, Slicer, Star, Want, summarize
-
-# Month windows ending at the output month: offsets of the line's month that reach it.
-PERIOD_SPANS = {"current": 1, "rolling_3m": 3, "rolling_12m": 12, "ytd": 12, "last_year": 1}
+from lineledger.operators.windows import calendar_units, period_values, window_days
 
 
 def month_index(month_sort: Column) -> Column:
@@ -125,33 +123,18 @@ def regional_late_rates(star: Star) -> DataFrame:
     return out.select("order_region", "year_month", "late_rate", "late_rate_3m")
 
 
-def monthly_comparison(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
+def monthly_comparison(star: Star) -> DataFrame:
     """Per calendar month: net sales and orders with YTD, same month last year, YoY and rolling 12 months."""
-    lines = star.lines("fact_sales", ["month_sort"], slicers, columns=["net_sales"]) \
-        .filter(F.col("month_sort").isNotNull())
-    sales = lines.groupBy(month_index(F.col("month_sort")).alias("m")).agg(F.sum("net_sales").alias("net_sales"))
-    om = order_months(star, "fact_sales", slicers)
-    month_orders = om.groupBy("m").agg(nullif_zero(F.count(F.lit(1))).alias("orders"))
-    cal = calendar_months(star).select("year_month", "m")
-    ytd_orders = rolling_order_counts(om, 12, cal, same_year=True, prefix="ytd")
-    r12_orders = rolling_order_counts(om, 12, cal, prefix="r12")
-    df = cal.join(sales, "m", "left").join(month_orders, "m", "left") \
-        .join(ytd_orders, "m", "left").join(r12_orders, "m", "left")
-    by_m = Window.orderBy("m")
-    year = (F.col("m") / 12).cast("int")
-    ytd = Window.partitionBy(year).orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r12 = by_m.rangeBetween(-11, 0)
-    ly = df.select((F.col("m") + 12).alias("m"), F.col("net_sales").alias("net_sales_ly"))
-    out = df.join(ly, "m", "left")
-    return out.select(
-        "year_month", "m", "net_sales", "orders",
-        F.sum("net_sales").over(ytd).alias("net_sales_ytd"),
-        F.col("ytd_orders").alias("orders_ytd"),
-        "net_sales_ly",
-        safe_div(F.col("net_sales") - F.col("net_sales_ly"), F.col("net_sales_ly")).alias("yoy_pct"),
-        F.sum("net_sales").over(r12).alias("net_sales_r12m"),
-        F.col("r12_orders").alias("orders_r12m"),
-    )
+    values = period_values(star, ["net_sales", "orders"], "month", ["current", "ytd", "last_year", "rolling_12m"])
+
+    def of(period: str, measure: str) -> Column:
+        return F.max(F.when(F.col("period") == period, F.col(measure)))
+
+    return values.groupBy(F.date_format("start", "yyyy-MM").alias("year_month")).agg(
+        of("current", "net_sales").alias("net_sales"), of("current", "orders").alias("orders"),
+        of("ytd", "net_sales").alias("net_sales_ytd"), of("ytd", "orders").alias("orders_ytd"), of("last_year", "net_sales").alias("net_sales_ly"),
+        safe_div(of("current", "net_sales") - of("last_year", "net_sales"), of("last_year", "net_sales")).alias("yoy_pct"),
+        of("rolling_12m", "net_sales").alias("net_sales_r12m"), of("rolling_12m", "orders").alias("orders_r12m"))
 
 
 def daily_to_date(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
@@ -168,43 +151,30 @@ def daily_to_date(star: Star, slicers: Iterable[Slicer] = ()) -> DataFrame:
 
 
 class PeriodStar(Star):
-    """A star whose lines carry ``period_month``: every calendar month whose window holds the line.
+    """A star whose lines carry ``period_month``: every calendar month whose window holds the line's day.
 
-    A line dated in month m belongs to the windows of months m .. m + span - 1 (year-to-date
-    windows stop at December; last year's value of month m + 12 is month m). Grouping by
-    ``period_month`` therefore evaluates any measure - distinct counts included - over the
-    window, because each output month sees exactly the lines of its window, once.
+    Grouping by ``period_month`` evaluates any measure over the window, because each month sees exactly the lines of its
+    window, once. Lines are copied for that; ``period_values`` gives the common measures without copies.
     """
 
     def __init__(self, base: Star, period: str):
         super().__init__(base._table, base._row_count, base.broadcast_rows)
-        if period not in PERIOD_SPANS:
-            raise ValueError(f"unknown period {period!r}; choose one of {sorted(PERIOD_SPANS)}")
-        self.period = period
+        self.held = window_days(calendar_units(base, "month"), [period])
 
     def lines(self, fact, labels=(), slicers=(), columns=None):
         labels = [l for l in labels if l != "period_month"]
-        df = super().lines(fact, [*labels, "month_sort"], slicers,
-                           columns=None if columns is None else list(columns))
-        df = df.filter(F.col("month_sort").isNotNull()).withColumn("_m", month_index(F.col("month_sort")))
-        span = PERIOD_SPANS[self.period]
-        df = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
-        shift = F.lit(12) if self.period == "last_year" else F.col("_k")
-        out = F.col("_m") + shift
-        if self.period == "ytd":
-            df = df.filter((out / 12).cast("int") == (F.col("_m") / 12).cast("int"))
-        month = F.format_string("%04d-%02d", (out / 12).cast("int"), out % 12 + 1)
-        return df.withColumn("period_month", month).drop("_m", "_k")
+        df = super().lines(fact, labels, slicers, columns=None if columns is None else [*columns, "order_date_key"])
+        held = self.held.select(F.col("day").alias("order_date_key"), F.explode(F.sequence("first", "last")).alias("_at"))
+        month = F.format_string("%04d-%02d", F.floor(F.col("_at") / 12), F.col("_at") % 12 + 1)
+        return df.join(held, "order_date_key").withColumn("period_month", month).drop("_at")
 
 
 def over_period(star: Star, period: str, by: Iterable[str] = (), slicers: Iterable[Slicer] = (),
                 scenario: Scenario = Scenario(), want: Want | None = None) -> DataFrame:
     """Any ``summarize`` measure per calendar month (``period_month``) over the chosen window.
 
-    Periods: current, rolling_3m, rolling_12m, ytd and last_year (the same month a year before).
+    Periods: current, rolling_3m, rolling_12m, mtd, ytd and last_year (the same month a year before).
     Slicers on dates other than the window are applied to the lines first. Only months of the
     calendar are returned.
     """
-    months = calendar_months(star).select(F.col("year_month").alias("period_month"))
-    s = summarize(PeriodStar(star, period), ["period_month", *by], slicers=slicers, scenario=scenario, want=want)
-    return s.join(F.broadcast(months), "period_month", "left_semi")
+    return summarize(PeriodStar(star, period), ["period_month", *by], slicers=slicers, scenario=scenario, want=want)
