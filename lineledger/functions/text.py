@@ -12,13 +12,14 @@ US_SPELLINGS = ("EE. UU.", "EE.UU.", "EE UU", "ESTADOS UNIDOS", "Estados Unidos"
 def standardize(c: Column) -> Column:
     """Strip leading/trailing whitespace and squeeze inner whitespace runs to one space."""
     trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.regexp_replace(trimmed, r"\s+", " ")
+    # Most texts are tidy, so one search saves them both replacements.
+    return F.when(c.rlike(r"^\s|\s$|\s\s|[^\S ]"), F.regexp_replace(trimmed, r"\s+", " ")).otherwise(c)
 
 
 def canonical_key(c: Column, null_as_empty: bool = False) -> Column:
     """Keep Unicode letters, digits and spaces, squeeze spaces, uppercase (no second trim)."""
     kept = F.regexp_replace(c, r"[^\p{L}\p{N} ]", "")
-    key = F.upper(F.regexp_replace(kept, r" +", " "))
+    key = F.upper(F.when(c.rlike(r"[^\p{L}\p{N} ]|  "), F.regexp_replace(kept, r" +", " ")).otherwise(c))
     return F.coalesce(key, F.lit("")) if null_as_empty else key
 
 

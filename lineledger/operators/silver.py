@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineledger.functions.text import canonical_country_key, canonical_key, standardize
@@ -96,53 +96,44 @@ def typed_lines(bronze: DataFrame) -> DataFrame:
     )
 
 
-def text_dictionary(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every distinct raw value of the keyed text columns with its std, key, clean and clean_key forms.
+def corrections_by_field(corrections: DataFrame) -> dict[str, DataFrame]:
+    """The corrections of each field, one row per spelling (columns ``_bad`` and ``_good``), ready to be broadcast."""
+    one = corrections.groupBy("field", F.col("bad_value").alias("_bad")).agg(F.max("good_value").alias("_good"))
+    return {field: bounded_broadcast(one.where(F.col("field") == field).select("_bad", "_good")) for field in sorted(set(REPAIRED.values()))}
 
-    Places, markets and modes repeat across millions of lines but have few distinct spellings,
-    so the regular expressions run once per spelling here instead of once per line. The raw
-    values are de-duplicated map-side before anything is shuffled.
+
+def _key(column: str, text: Column) -> Column:
+    """The matching key of a text of ``column``; zips keep an empty key where they are missing."""
+    if column in COUNTRIES:
+        return canonical_country_key(text)
+    return canonical_key(text, null_as_empty=column in ZIPS)
+
+
+def with_keys(lines: DataFrame, columns: list[str] = KEYED) -> DataFrame:
+    """Silver v2: ``*_std`` and ``*_key`` forms of text columns, computed in place."""
+    out = lines.withColumns({f"{c}_std": F.col(c) if c in ZIPS else standardize(F.col(c)) for c in columns})
+    return out.withColumns({f"{c}_key": _key(c, F.col(f"{c}_std")) for c in columns})
+
+
+def with_repairs(lines: DataFrame, corrections: DataFrame, columns: list[str] = list(REPAIRED)) -> DataFrame:
+    """Silver v3: ``*_clean`` places, repaired by the corrections of their field, and their ``*_clean_key``.
+
+    The corrections are the only thing joined to the lines. They are a hand-kept list, and broadcast while they stay one.
     """
-    pairs = bronze.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in KEYED
-    ])).alias("p")).select("p.*").distinct()
-    raw = F.col("raw")
-    std = F.when(F.col("column_name").isin(*ZIPS), raw).otherwise(standardize(raw))
-    key = (
-        F.when(F.col("column_name").isin(*COUNTRIES), canonical_country_key(F.col("std")))
-        .when(F.col("column_name").isin(*ZIPS), canonical_key(F.col("std"), null_as_empty=True))
-        .otherwise(canonical_key(F.col("std")))
-    )
-    field = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(f)) for c, f in REPAIRED.items()])
-    fixes = bounded_broadcast(
-        corrections.groupBy(F.col("field").alias("_fix_field"), F.col("bad_value").alias("_bad"))
-        .agg(F.max("good_value").alias("_good"))
-    )
-    d = pairs.withColumn("std", std).withColumn("key", key).withColumn("_field", field)
-    d = d.join(fixes, (d["_field"] == fixes["_fix_field"]) & (d["std"] == fixes["_bad"]), "left")
-    clean = F.when(F.col("_field").isNotNull(), F.coalesce(F.col("_good"), F.col("std")))
-    d = d.select("column_name", "raw", "std", "key", clean.alias("clean"))
-    clean_key = F.when(F.col("column_name").isin(*COUNTRIES), canonical_country_key(F.col("clean"))) \
-        .when(F.col("column_name").isin(*REPAIRED), canonical_key(F.col("clean")))
-    return d.withColumn("clean_key", clean_key)
-
-
-def dictionary_lookup(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Silver v2 and v3 text columns attached from the text dictionary (Spark broadcasts it while it is small)."""
-    out = df
-    for c in KEYED:
-        entry = dictionary.filter(F.col("column_name") == c)
-        cols = [F.col("raw").alias(f"_raw_{c}"), F.col("std").alias(f"{c}_std"), F.col("key").alias(f"{c}_key")]
-        if c in REPAIRED:
-            cols += [F.col("clean").alias(f"{c}_clean"), F.col("clean_key").alias(f"{c}_clean_key")]
-        right = entry.select(*cols)
-        out = out.join(right, out[c].eqNullSafe(right[f"_raw_{c}"]), "left").drop(f"_raw_{c}")
-    return out
-
-
-def silver(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The whole Silver chain as one lazy plan: v1 types, then v2 standardised and v3 repaired text by ``text_dictionary``."""
+    fixes, out = corrections_by_field(corrections), lines
+    for c in columns:
+        fix = fixes[REPAIRED[c]].select(F.col("_bad").alias(f"_bad_{c}"), F.col("_good").alias(f"_good_{c}"))
+        out = out.join(fix, F.col(f"{c}_std") == F.col(f"_bad_{c}"), "left")
+    out = out.withColumns({f"{c}_clean": F.coalesce(f"_good_{c}", f"{c}_std") for c in columns})
+    # An unrepaired place has its key already.
+    out = out.withColumns({f"{c}_clean_key": F.when(F.col(f"_good_{c}").isNull(), F.col(f"{c}_key")).otherwise(_key(c, F.col(f"{c}_clean")))
+                           for c in columns})
+    return out.drop(*[f"_{side}_{c}" for side in ("bad", "good") for c in columns])
+
+
+def silver(bronze: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The whole Silver chain as one lazy plan: v1 types, then v2 standardised and v3 repaired texts."""
     typed = typed_lines(bronze)
     derived = ([f"{c}_std" for c in STANDARDISED] + [f"{z}_std" for z in ZIPS] + [f"{c}_key" for c in KEYED]
                + [f"{c}_clean" for c in REPAIRED] + [f"{c}_clean_key" for c in REPAIRED])
-    return dictionary_lookup(typed, dictionary).select(*typed.columns, *derived)
+    return with_repairs(with_keys(typed), corrections).select(*typed.columns, *derived)

@@ -1,7 +1,10 @@
 """Plan shape: no Python UDFs, no cartesian products over fact rows, partition-independent results."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lineledger.operators.bronze import normalize_columns
+from lineledger.operators.silver import silver
 from lineledger.plans import analysis, periods, reports
 from tests.support import data_dir
 
@@ -42,3 +45,10 @@ def test_report_filter_and_pruning_reach_the_fact_scan(spark):
         assert "PushedFilters: [Or(IsNull(order_date_key)" in scan
         read_schema = scan.split("ReadSchema: ")[1]
         assert "customer_id" not in read_schema and "_batch_id" not in read_schema
+
+
+def test_silver_joins_nothing_but_broadcast_corrections(spark):
+    src = data_dir("sf0.01")
+    text = plan_text(silver(normalize_columns(spark.read.parquet(f"{src}/order_lines_raw.parquet")).withColumns(
+        {"_ingest_ts": F.current_timestamp(), "_batch_id": F.lit("b")}), spark.read.parquet(f"{src}/text_fixes.parquet")))
+    assert text.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in text and "ShuffledHashJoin" not in text

@@ -18,7 +18,7 @@ def test_stopped_refresh_resumes_to_the_same_tables(spark):
 
     root = tempfile.mkdtemp(prefix="resumed-")
     first = Warehouse(spark, src, root=root)
-    first.build(["bronze", "text_fixes", "text_dictionary", "silver"])
+    first.build(["bronze", "text_fixes", "silver"])
     # a stop in the middle of writing fact_sales leaves files but no commit-log entry
     spark.range(3).write.parquet(os.path.join(root, "fact_sales", "run=interrupted"))
 
