@@ -8,6 +8,7 @@ wins - an associative max, so it combines map-side and survives a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,7 +179,8 @@ def dim_market(channel: DataFrame) -> DataFrame:
 IDS = ["order_item_id", "order_id", "customer_id", "product_card_id", "category_id", "department_id"]
 
 
-def fact_sales(silver: DataFrame) -> DataFrame:
+def fact_sales(silver: DataFrame, also: Iterable[str] = ()) -> DataFrame:
+    """The sales side of each line; ``also`` names Silver columns to keep at the end, as in the other facts."""
     return silver.select(
         *IDS,
         date_key(F.col("order_date"), "bigint").alias("order_date_key"),
@@ -187,11 +189,11 @@ def fact_sales(silver: DataFrame) -> DataFrame:
         discount_band(F.col("discount_rate")).alias("discount_band_key"),
         F.col("quantity").cast("bigint").alias("quantity"),
         "gross_sales", "net_sales", "discount_amount", "discount_rate", "profit", "unit_price",
-        "order_status", "_ingest_ts", "_batch_id",
+        "order_status", "_ingest_ts", "_batch_id", *also,
     )
 
 
-def fact_fulfilment(silver: DataFrame) -> DataFrame:
+def fact_fulfilment(silver: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     real, sched = F.col("days_for_shipping_real"), F.col("days_for_shipment_scheduled")
     return silver.select(
         *IDS,
@@ -206,11 +208,11 @@ def fact_fulfilment(silver: DataFrame) -> DataFrame:
         F.col("is_late_by_days").cast("bigint").alias("is_late_by_days"),
         "delivery_status",
         F.col("shipping_mode_std").alias("shipping_mode"),
-        "order_status", "order_zipcode", "_ingest_ts", "_batch_id",
+        "order_status", "order_zipcode", "_ingest_ts", "_batch_id", *also,
     )
 
 
-def fact_order_item(silver: DataFrame) -> DataFrame:
+def fact_order_item(silver: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """Wide line fact with sales and delivery columns and the labels as landed."""
     return silver.select(
         *IDS,
@@ -219,7 +221,7 @@ def fact_order_item(silver: DataFrame) -> DataFrame:
         "gross_sales", "net_sales", "discount_amount", "discount_rate", "profit", "quantity", "unit_price",
         "days_for_shipping_real", "days_for_shipment_scheduled", "late_delivery_risk", "is_late_by_days",
         "delivery_status", "shipping_mode", "order_status", "market", "order_region", "order_country",
-        "order_state", "order_city", "order_zipcode", "_ingest_ts", "_batch_id",
+        "order_state", "order_city", "order_zipcode", "_ingest_ts", "_batch_id", *also,
     )
 
 

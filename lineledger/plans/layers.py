@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lineledger.operators.silver import KEYED, REPAIRED, STANDARDISED, ZIPS
 from lineledger.plans.warehouse import ALL_TABLES, Warehouse
 from lineledger.schemas import ENRICHED_TABLES, GOLD_TABLES, contract, schema_differences
 from lineledger.sources.files import export_csv, read_csv
+from lineledger.sources.releases import Part, Releases, Table
 from lineledger.sources.store import new_run_id
 
 
@@ -253,6 +255,22 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.data_trust(spark, source_dir)
 
 
+def publish_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish Silver, Gold and the enriched tables under stable names; the rows found when reading by name.
+
+    Any later session reads them with ``lineledger.sources.releases.published``. All names switch together, and only
+    once every table is complete. Without new input, nothing is published again.
+    """
+    w = _wh(spark, source_dir)
+    names = {"silver_build": "silver", **{n: n for n in GOLD_TABLES + ENRICHED_TABLES}}
+    w.build(list(names.values()))
+    releases = Releases(spark)
+    releases.publish({name: Table(w.table(t).schema.json(), [Part("", w.store.path(t), w.row_count(t))]) for name, t in names.items()})
+    tables = releases.newest()[2]
+    counts = [releases.read_parts(table).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each written Gold/enriched table's columns against its contract."""
     w = _wh(spark, source_dir)

@@ -87,12 +87,6 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.path(name))
 
-    def publish(self, name: str, view: str | None = None) -> DataFrame:
-        """Point a stable view name (default ``<name>_current``) at the newest committed version."""
-        df = self.read(name)
-        df.createOrReplaceTempView(view or f"{name}_current")
-        return df
-
     def write(self, name: str, df: DataFrame, run_id: str | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and commit it; return the written table."""

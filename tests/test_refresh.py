@@ -32,13 +32,6 @@ def test_stopped_refresh_resumes_to_the_same_tables(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_publish_points_a_view_at_the_latest_version(spark):
-    w = Warehouse(spark, data_dir("sf0.001"), root=tempfile.mkdtemp(prefix="publish-"))
-    w.ensure("silver")
-    w.store.publish("silver")
-    assert spark.table("silver_current").count() == w.row_count("silver")
-
-
 def test_bronze_ingest_with_explicit_audit_values(spark):
     import datetime as dt
 
