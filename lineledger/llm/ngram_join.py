@@ -15,9 +15,10 @@ The steps:
 3. Classes that share a signature are compared with one pivot of it: the class whose signatures
    are shared most. This takes one comparison for each member, not one for each pair.
 4. Two members x and y of a pivot's group that are still apart may yet be similar. They differ
-   exactly where their differences from the pivot differ, so these differences must overlap. Each
-   pivot's group looks for such overlaps among the first elements of the differences (what x adds,
-   then what it lacks); pairs that may be similar are compared in full.
+   exactly where their differences from the pivot differ (what x adds, then what it lacks). Short
+   differences are kept whole and settle it on the spot. Of long ones, the first elements tell which
+   pairs may be similar, and these are compared in full: first only as many as could hold together
+   what looks alike, then all pairs that are still apart.
 5. Connected components over the verified links give each document its group.
 """
 
@@ -38,7 +39,7 @@ from lineledger.llm.tables import id_and_text, saved, sources
 SKETCH = 16  # smallest shingle hashes of a class that are looked up in other classes
 PAIRS = ((0, 1), (0, 2), (1, 2))  # of the three partitions of a group
 BYTES = 5  # kept of a shingle's hash when sets are compared
-GROUP_ROWS = 20_000  # members of a pivot's group beyond which its shingles are split over several tasks
+GROUP_ROWS = 100_000  # members of a pivot's group beyond which its shingles are split over several tasks
 BROADCAST_IDS = 1_000_000  # 16 MB; with more, texts are shuffled by their id
 BAND_GROWTH = 1.6  # ratio of the sizes at which two neighbouring bands begin
 
@@ -174,50 +175,114 @@ def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> Dat
         run, "x long, y long, size int, apart int, linked boolean, difference array<long>")
 
 
-def overlapping(size: np.ndarray, apart: np.ndarray, component: np.ndarray, owner: np.ndarray, shingle: np.ndarray,
-                ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of members in different components that may be similar, by the shingles seen of their differences.
+class Unions:
+    """Disjoint sets over 0, 1, 2 ..., to begin with those that share a label."""
 
-    ``owner`` and ``shingle`` list what is seen: in one common order, the first of each member's differences. A shared
-    shingle that isn't seen in both is unseen in the member whose list ends first, so no similar pair is missed.
+    def __init__(self, labels: np.ndarray):
+        first, inverse = np.unique(labels, return_index=True, return_inverse=True)[1:]
+        self.parent = first[inverse].tolist()
+
+    def find(self, x: int) -> int:
+        parent = self.parent
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    def join(self, x: int, y: int) -> bool:
+        """Whether the two were apart until now."""
+        x, y = self.find(x), self.find(y)
+        self.parent[x] = y
+        return x != y
+
+    def all(self) -> np.ndarray:
+        return np.array([self.find(x) for x in range(len(self.parent))])
+
+
+class Group:
+    """The members of a pivot's group, by what is seen of their differences from the pivot.
+
+    ``owner`` and ``shingle`` list it: in one common order, the first of each member's differences. Two members differ
+    exactly where their differences do, so if all of both is seen, their similarity follows. Otherwise, a shared shingle that
+    isn't seen in both is unseen in the member whose list ends first, which bounds the similarity from above.
     """
-    order = np.argsort(shingle, kind="stable")
-    owner, shingle = owner[order], shingle[order]
-    low, high = np.searchsorted(shingle, shingle, "left"), np.searchsorted(shingle, shingle, "right")
-    several = high - low > 1
-    by_owner = np.flatnonzero(several)[np.argsort(owner[several], kind="stable")]
-    unseen = apart - np.bincount(owner, minlength=len(size))
-    work = np.cumsum((high - low)[by_owner])
-    left, right, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    while start < len(by_owner):
-        stop = max(start + 1, int(np.searchsorted(work, (work[start - 1] if start else 0) + 2_000_000)))
-        stop = int(np.searchsorted(owner[by_owner], owner[by_owner[stop - 1]], "right"))  # all of a member's shingles
-        own = by_owner[start:stop]
-        n = (high - low)[own]
-        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[own], n)
-        x, y = np.repeat(owner[own], n), owner[at]
-        keep = (x < y) & (component[x] != component[y])
-        pairs, shared = np.unique(x[keep] * len(size) + y[keep], return_counts=True)
-        x, y = pairs // len(size), pairs % len(size)
-        allowed = (size[x] + size[y]) * ratio.numerator // ratio.denominator
-        likely = 2 * (shared + np.maximum(unseen[x], unseen[y])) >= apart[x] + apart[y] - allowed
-        left.append(x[likely])
-        right.append(y[likely])
-        start = stop
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of a pivot's group in different components whose differences from the pivot may overlap enough."""
-    ratio = (1 - similarity) / (1 + similarity)
 
+    def __init__(self, size: np.ndarray, apart: np.ndarray, component: np.ndarray, owner: np.ndarray, shingle: np.ndarray, similarity: Fraction):
+        self.size, self.apart, self.similarity = size, apart, similarity
+        self.unions = Unions(component)
+        order = np.lexsort((shingle, owner))
+        self.owner, self.shingle = owner[order], shingle[order]
+        self.begin = np.searchsorted(self.owner, np.arange(len(size) + 1))
+        self.unseen = apart - np.diff(self.begin)
+
+    def judged(self, x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether pairs with so many shared shingles may be similar, and whether that is certain."""
+        unseen = np.maximum(self.unseen[x], self.unseen[y])
+        both, differ = self.size[x] + self.size[y], self.apart[x] + self.apart[y] - 2 * (shared + unseen)
+        similar = self.similarity.denominator * (both - differ) >= self.similarity.numerator * (both + differ)
+        return similar, similar & (self.unseen[x] == 0) & (self.unseen[y] == 0)
+
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """Members of different components that follow each other among the holders of a shingle, the most frequent pairs first."""
+        order = np.lexsort((self.owner, self.shingle))
+        owner, shingle, component = self.owner[order], self.shingle[order], self.unions.all()
+        near = np.flatnonzero((shingle[1:] == shingle[:-1]) & (component[owner[1:]] != component[owner[:-1]]))
+        pairs, counts = np.unique(owner[near] * len(self.size) + owner[near + 1], return_counts=True)
+        pairs = pairs[np.argsort(-counts, kind="stable")]
+        return pairs // len(self.size), pairs % len(self.size)
+
+    def opening(self) -> Iterator[tuple[int, int, bool]]:
+        """Links and likely links (x, y, certain) that hold together what is alike: fewer than there are members."""
+        supposed = Unions(self.unions.all())
+        for x, y in zip(*(p.tolist() for p in self.neighbours())):
+            if supposed.find(x) == supposed.find(y):
+                continue
+            one, other = (self.shingle[self.begin[m]:self.begin[m + 1]] for m in (x, y))
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            likely, certain = self.judged(np.array([x]), np.array([y]), np.array([shared]))
+            if likely[0]:
+                supposed.join(x, y)
+                yield x, y, bool(certain[0])
+
+    def rest(self) -> Iterator[tuple[int, int, bool]]:
+        """All other pairs of members in different components that are or may be similar; of the certain ones, those that join two."""
+        component = self.unions.all()
+        order = np.lexsort((component[self.owner], self.shingle))
+        owner, shingle = self.owner[order], self.shingle[order]
+        at = np.arange(len(owner))
+        ends = np.flatnonzero(np.concatenate([(shingle[1:] != shingle[:-1]) | (component[owner[1:]] != component[owner[:-1]]), [True]])) + 1
+        # The holders of a shingle stand by component: those after the own component are the partners.
+        partners = np.searchsorted(shingle, shingle, "right") - ends[np.searchsorted(ends, at, "right")]
+        first = ends[np.searchsorted(ends, at, "right")]
+        # A pair's shingles must be counted together, so members are taken whole, each with the partners of a higher component.
+        by_owner = np.flatnonzero(partners)[np.argsort(owner[partners > 0], kind="stable")]
+        work, start = np.cumsum(partners[by_owner]), 0
+        while start < len(by_owner):
+            stop = max(start + 1, int(np.searchsorted(work, (work[start - 1] if start else 0) + 2_000_000)))
+            stop = int(np.searchsorted(owner[by_owner], owner[by_owner[stop - 1]], "right"))
+            own = by_owner[start:stop]
+            n = partners[own]
+            other = owner[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[own], n)]
+            pairs, shared = np.unique(np.repeat(owner[own], n) * len(self.size) + other, return_counts=True)
+            x, y = pairs // len(self.size), pairs % len(self.size)
+            likely, certain = self.judged(x, y, shared)
+            for one, two, sure in zip(x[likely].tolist(), y[likely].tolist(), certain[likely].tolist()):
+                if self.unions.join(one, two) if sure else self.unions.find(one) != self.unions.find(two):
+                    yield one, two, sure
+            start = stop
+
+
+def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction, opening: bool) -> DataFrame:
+    """Pairs (x, y, certain) of a pivot's group in different components that are or may be similar."""
     def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         read = lambda name: table[name].to_numpy().astype(np.int64)
         sets = [np.asarray(x.values) for x in table["difference"]]
         x = read("x")
-        left, right = overlapping(read("size"), read("apart"), read("component"), np.repeat(np.arange(len(x)), [len(s) for s in sets]), np.concatenate(sets), ratio)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(x[left], x[right])), pa.array(np.maximum(x[left], x[right]))], ["x", "y"])
+        group = Group(read("size"), read("apart"), read("component"), np.repeat(np.arange(len(x)), [len(s) for s in sets]), np.concatenate(sets), similarity)
+        found = np.array(list(group.opening() if opening else group.rest()), dtype=np.int64).reshape(-1, 3)
+        left, right = x[found[:, 0]], x[found[:, 1]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), pa.array(found[:, 2] == 1)],
+                                          ["x", "y", "certain"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by group; the last group of a batch waits for the next."""
@@ -244,7 +309,17 @@ def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction) ->
             .select("y", "part", "x", "size", "apart", "component",
                     F.filter("difference", lambda s: F.pmod(F.shiftrightunsigned(s, 24), F.col("parts")) == F.col("part")).alias("difference"))
             .where("size(difference) > 0"))
-    return rows.repartition("y", "part").sortWithinPartitions("y", "part").mapInArrow(run, "x long, y long").distinct()
+    return rows.repartition("y", "part").sortWithinPartitions("y", "part").mapInArrow(run, "x long, y long, certain boolean").distinct()
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after more ``links``; only these, drawn between components, are searched for connections."""
+    of = {end: components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in ("x", "y")}
+    between = links.join(of["x"], "x", "left").join(of["y"], "y", "left").select(F.coalesce("of_x", "x").alias("x"), F.coalesce("of_y", "y").alias("y"))
+    joined = connected_components(between.where("x != y").distinct(), "x", "y")
+    known = components.unionByName(joined.select("node", F.col("node").alias("component"))).distinct()
+    names = joined.select(F.col("node").alias("component"), F.col("component").alias("_name"))
+    return known.join(names, "component", "left").select("node", F.coalesce("_name", "component").alias("component"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
@@ -280,9 +355,12 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     compared = saved(_compared(pairs, classes, similarity), "compared")
     links = compared.where("linked").select("x", "y")
     components = connected_components(links, "x", "y")
-    more = saved(_compared(_apart(compared, components, similarity), classes, similarity).where("linked").select("x", "y"), "links")
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more), "x", "y")
+    for opening in (True, False):
+        found = saved(_apart(compared, components, similarity, opening), "found")
+        checked = _compared(found.where("not certain").select("x", "y"), classes, similarity).where("linked")
+        more = saved(checked.select("x", "y").unionByName(found.where("certain").select("x", "y")), "links")
+        if not more.isEmpty():
+            components = saved(_merged(components, more), "components")
 
     group = profiles.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(
         components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

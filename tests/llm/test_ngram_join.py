@@ -70,3 +70,28 @@ def test_split_groups_find_the_same_links(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("limit", [100_000, 100])
+def test_members_alike_but_far_from_the_pivot_send_on_few_pairs(spark, monkeypatch, limit):
+    """800 members share a passage with the pivot and a long rest with each other."""
+    monkeypatch.setattr(ngram_join, "GROUP_ROWS", limit)
+    n, common = 800, list(range(200))
+    rows = [(i, -1, 400, 401, False, [*common[:120], 1_000 + i]) for i in range(n)]
+    compared = spark.createDataFrame(rows, "x long, y long, size int, apart int, linked boolean, difference array<long>")
+    none = spark.createDataFrame([], "node long, component long")
+    found = ngram_join._apart(compared, none, Fraction(4, 5), True)
+    assert n - 1 <= found.count() < n * (1 if limit > n else 9)
+    together = spark.createDataFrame([(i, 0) for i in range(n)], "node long, component long")
+    assert ngram_join._apart(compared, together, Fraction(4, 5), False).count() == 0
+
+
+def test_short_differences_settle_links_on_the_spot(spark):
+    # Sizes of 100: members differ in 2 x 10 elements from each other, or in 2 x 15, which is too much for 80%.
+    rows = [(i, -1, 100, 20, False, [*range(10), *range(100 * i + 100, 100 * i + 110)]) for i in range(300)]
+    rows += [(i, -1, 100, 30, False, list(range(100 * i + 100, 100 * i + 130))) for i in range(300, 310)]
+    compared = spark.createDataFrame(rows, "x long, y long, size int, apart int, linked boolean, difference array<long>")
+    none = spark.createDataFrame([], "node long, component long")
+    for opening in (True, False):
+        found = ngram_join._apart(compared, none, Fraction(4, 5), opening).collect()
+        assert len(found) == 299 and all(r.certain and r.y < 300 for r in found)
