@@ -151,7 +151,10 @@ def _shared_elsewhere(profiles: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs (x, y) with the size of x, in how many shingles they differ, the first of these, and whether they link."""
+    """Pairs (x, y) with the size of x, in how many shingles they differ, these shingles, and whether they link.
+
+    Of sets that differ in more than the size of x, only the first are kept: as many as a set similar to x must share some of.
+    """
     reach = (1 - similarity) * (1 + 1 / similarity) / (1 + similarity)  # most differences to a larger set, by size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +166,8 @@ def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> Dat
                 size.append(len(left))
                 apart.append(len(more) + len(less))
                 linked.append(similarity.denominator * (len(left) - len(more)) >= similarity.numerator * (len(left) + len(less)))
-                first.append(np.concatenate((more, less))[: int(reach * len(left)) + 1].view(np.int64))
+                difference = np.concatenate((more, less)).view(np.int64)
+                first.append(difference if len(difference) <= len(left) else difference[: int(reach * len(left)) + 1])
             ends = np.concatenate(([0], np.cumsum([len(x) for x in first])))
             yield pa.RecordBatch.from_arrays([
                 batch["x"], batch["y"], pa.array(size, pa.int32()), pa.array(apart, pa.int32()), pa.array(linked, pa.bool_()),
