@@ -246,12 +246,13 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw lines to Bronze, merged corrections, Silver, Gold, enrichment and checks; the data-trust rows.
 
     Tables are committed one by one; a refresh started again after a stop keeps the complete
-    ones and builds the rest, so it ends with the same tables as an uninterrupted run.
+    ones and builds the rest, so it ends with the same tables as an uninterrupted run. The validation report is written
+    as table ``gold_validation``; faults it finds are for the reader to judge and don't stop the refresh.
     """
     from lineledger.plans import checks, reports
     w = _wh(spark, source_dir)
     w.build(ALL_TABLES)
-    checks.gold_validation(spark, source_dir).count()
+    w.store.write("gold_validation", checks.gold_validation(spark, source_dir))
     return reports.data_trust(spark, source_dir)
 
 

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Scan one landed table ``<source_dir>/<name>.<fmt>``.
 
     ``fmt="csv"`` reads a UTF-8, comma-separated, double-quoted export with a header line, every
     cell as text (no schema inference): header names are cleaned in Bronze and values are typed
-    in Silver, where a cell that does not fit becomes NULL.
+    in Silver, where a cell that does not fit becomes NULL. Cells may hold line breaks, so one task reads a whole file;
+    for exports without any, set ``multi_line`` to False, and large files are read by many tasks.
     """
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
                 .option("encoding", "UTF-8").option("inferSchema", False).csv(path))
     raise ValueError(f"unsupported source format {fmt!r}")
 
@@ -55,14 +56,14 @@ def export_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a header CSV as text, match headers by trimmed lower-case name, cast by ``schema``.
 
     An empty cell is NULL and a quoted empty cell ("") an empty string. Cells that do not cast
-    become NULL (``try_cast``); keys and zips declared as strings stay text.
+    become NULL (``try_cast``); keys and zips declared as strings stay text. ``multi_line`` is as in ``read_source``.
     """
     raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
         .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8").option("inferSchema", False).csv(path)

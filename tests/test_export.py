@@ -18,3 +18,18 @@ def test_round_trip_keeps_blanks_nulls_spaces_and_keys(spark):
     export_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_a_large_file_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    from lineledger.sources.files import read_csv
+    table = spark.range(20_000).selectExpr("id", "concat('row ', id) AS label").coalesce(1)
+    table.write.option("header", True).csv(f"{tmp_path}/one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        whole, split = (read_csv(spark, f"{tmp_path}/one", table.schema, multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+        assert split.count() == 20_000 and split.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -43,3 +43,11 @@ def test_bronze_ingest_with_explicit_audit_values(spark):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
     assert bronze.columns[:-2] == raw.columns
     assert bronze.drop("_ingest_ts", "_batch_id").exceptAll(raw).count() == 0
+
+
+def test_full_refresh_writes_its_validation(spark):
+    from lineledger.plans import checks, layers
+    src = data_dir("sf0.001")
+    assert layers.full_refresh(spark, src).count() > 0
+    written = Warehouse.open(spark, src).store.read("gold_validation")
+    assert sorted(map(str, written.collect())) == sorted(map(str, checks.gold_validation(spark, src).collect()))
