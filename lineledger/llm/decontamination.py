@@ -4,14 +4,17 @@ Everything here is built-in DataFrame functions.
 
 1. A window that resembles an item shares word shingles with it. Each shared shingle says where in the text the
    item would begin, and a window of the item's length is laid there. Other windows have a similarity of zero.
-2. Windows and items get a 64-bit SimHash of their shingles. Fingerprints are cut into one block more than the
-   radius, so two within the radius agree on a block at least; joining on blocks finds all of them.
+2. Windows and items get a 64-bit SimHash of their shingles, cut into four blocks of 16 bits. Two fingerprints that differ
+   in at most 15 bits differ in at most three bits of some block. The index lists every item under all such neighbours of
+   its blocks, so looking up a window's own four blocks finds all items within the radius. Windows of equal content are
+   looked up once.
 3. What is left is compared exactly, each shingle weighing as often as it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 from lineledger.llm.tables import id_and_text, saved, sources
 
 SHINGLE = 5
-RADIUS = 28  # similarities of 0.8 lie near 10 differing bits, and below 28 even for items of a few shingles
+RADIUS = 15  # similarities of 0.8 lie near 9 differing bits; 2% of them lie beyond 15
+BLOCKS, BLOCK_BITS = 4, 16
+LEAST_WORDS = SHINGLE  # shorter items, such as "Yes", occur in texts that never saw the benchmark
 BROADCAST_SHINGLES = 500_000  # 20 MB; with more, Spark joins as it finds best
 
 
@@ -49,31 +54,41 @@ def simhash(hashes: Column) -> Column:
         F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda out, at: out.bitwiseOR(bit(all_of, at))))
 
 
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """``radius + 1`` pieces of a fingerprint, each with its number."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("number"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-                     for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))])
+def blocks(fingerprint: Column) -> Column:
+    """The four blocks of a fingerprint, each with its number."""
+    return F.array(*[F.struct(F.lit(i).alias("number"), F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("bits"))
+                     for i in range(BLOCKS)])
+
+
+def neighbour_blocks(fingerprint: Column, radius: int) -> Column:
+    """Every block that some fingerprint within ``radius`` must have in common: up to ``radius // 4`` bits changed."""
+    changes = [sum(1 << bit for bit in chosen) for n in range(radius // BLOCKS + 1) for chosen in combinations(range(BLOCK_BITS), n)]
+    return F.flatten(F.transform(blocks(fingerprint), lambda own: F.transform(
+        F.lit(changes), lambda change: F.struct(own["number"].alias("number"), own["bits"].bitwiseXOR(change.cast("long")).alias("bits")))))
 
 
 def weighted_similarity(left: Column, right: Column) -> Column:
     """Jaccard similarity of two bags of hashes: the sum of smaller counts over the sum of larger ones."""
     count = lambda bag, h: F.size(F.filter(bag, lambda x: x == h))
-    common = F.aggregate(F.array_distinct(right), F.lit(0), lambda n, h: n + F.least(count(left, h), count(right, h)))
-    return common / (F.size(left) + F.size(right) - common)
+    once = (F.size(F.array_distinct(left)) == F.size(left)) & (F.size(F.array_distinct(right)) == F.size(right))
+    common = F.when(once, F.size(F.array_intersect(left, right))).otherwise(
+        F.aggregate(F.array_distinct(right), F.lit(0), lambda n, h: n + F.least(count(left, h), count(right, h))))
+    return bound(common, lambda n: n / (F.size(left) + F.size(right) - n))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, distance, similarity) of every benchmark item found in a text.
 
     Texts are lower-cased and cut at ASCII white space; shingles have five words, or all words of a shorter item.
+    Items with fewer than ``least_words`` words aren't searched. The index has 697 rows for each block of an item at a
+    radius of 12 to 15, and 137 at 8 to 11.
     Of each text and item the most similar window is returned, the first among equals. Null and empty
     texts and items match nothing. Rows with the same doc_id count as one document, null ids too. Repeated items
-    are one; other columns are ignored.
+    are one; other columns are ignored. An empty table on either side gives an empty result.
     """
     docs = id_and_text(docs, id_col, text_col)
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0").distinct()
+    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= max(1, least_words)).distinct()
              .withColumn("length", F.size("words")).withColumn("width", F.least("length", F.lit(SHINGLE))))
     by_width = F.array().cast("array<long>")
     for width in range(1, SHINGLE + 1):
@@ -105,17 +120,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     windows = saved(windows.withColumn("window", hashes).where("size(window) > 0").withColumn("print", simhash(F.col("window")))
                     .select("doc_id", "width", "length", "first_word", F.size("words").alias("n_words"), "window", "print"), "windows")
 
-    left = windows.withColumn("block", F.explode(blocks(F.col("print"), radius)))
-    right = items.withColumn("block", F.explode(blocks(F.col("fingerprint"), radius)))
-    near = (left.join(right, ["width", "length", "block"]).withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))))
-            .where(F.col("distance") <= radius)
-            .dropDuplicates(["doc_id", "item_id", "first_word", "print", "fingerprint"])
-            .withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles"))).where(F.col("similarity") >= similarity))
+    prints = windows.select("length", "print").distinct().withColumn("block", F.explode(blocks(F.col("print"))))
+    index = items.select("length", "fingerprint").distinct().withColumn("block", F.explode(neighbour_blocks(F.col("fingerprint"), radius)))
+    near = saved(prints.join(index, ["length", "block"]).select(
+        "length", "print", "fingerprint", F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))).alias("distance"))
+        .where(F.col("distance") <= radius).distinct(), "near")
+    alike = (windows.join(near, ["length", "print"]).join(items.drop("width"), ["length", "fingerprint"])
+             .withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles"))).where(F.col("similarity") >= similarity))
     best = F.min_by(F.struct("first_word", "n_words", "distance", "similarity"), F.struct(-F.col("similarity"), "first_word"))
-    return near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return alike.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every benchmark item that a document holds."""
+    """Every benchmark item of five words or more that a document holds."""
     read = spark.read.parquet
-    return contaminated(read(sources(sf_dir, "documents")), read(sources(sf_dir, "benchmark")))
+    return contaminated(read(sources(sf_dir, "documents")), read(sources(sf_dir, "benchmark")), least_words=LEAST_WORDS)
