@@ -34,8 +34,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontamination.contaminated(docs, spark.read.parquet(sources(sf_dir, "benchmark")))
+    """Drop documents that hold a benchmark item of five words or more."""
+    benchmark = spark.read.parquet(sources(sf_dir, "benchmark"))
+    found = decontamination.contaminated(docs, benchmark, least_words=decontamination.LEAST_WORDS)
     leaks = found.select(F.col("doc_id").alias("_leak")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
 
