@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +12,28 @@ from pyspark.sql import functions as F
 from lineledger.sources.store import work_root
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files at its end; a result that was written never needs them again."""
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back."""
     path = f"{work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -53,7 +73,8 @@ class Versions:
     def following(self, df: DataFrame) -> DataFrame:
         """Write ``df``, which may read the version before, and read it back."""
         before, self._path = self._path, f"{work_root(self._spark)}/llm/{self._name}-{uuid.uuid4().hex}"
-        df.write.parquet(self._path)
+        with _shuffles_freed(self._spark):
+            df.write.parquet(self._path)
         if before:
             folder = self._spark._jvm.org.apache.hadoop.fs.Path(before)
             folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
