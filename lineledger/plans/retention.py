@@ -1,4 +1,4 @@
-"""Customers who order less than they used to."""
+"""Customers and channels that buy less than they used to."""
 
 from __future__ import annotations
 
@@ -47,3 +47,31 @@ def customers_at_risk(spark: SparkSession, source_dir: str, as_of: dt.date | Non
     return rank_by_amount(fewer, "net_sales_before", "value_rank").join(segments, "customer_id", "left").select(
         "customer_id", "customer_segment", "orders_before", "orders_recent", "net_sales_before", "net_sales_recent",
         "last_order_date", "value_rank")
+
+
+def underperforming_channels(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How far each channel's last three months fall short of the same months a year ago, carried forward by the overall trend.
+
+    ``as_of`` is the latest order date unless given. Channels ahead of the trend have a negative shortfall. Without any sales
+    a year ago there is no trend, and expectation, shortfall and rank are null.
+    """
+    star = star_of(spark, source_dir)
+    sales = star.table("fact_sales")
+    if as_of is None:
+        latest = sales.agg(F.max("order_date_key")).first()[0]
+        as_of = dt.datetime.strptime(str(latest or 19700101), "%Y%m%d").date()
+    after = as_of + dt.timedelta(days=1)
+    day = F.col("order_date_key")
+    recent = day.between(_key(_months_before(after, 3)), _key(as_of))
+    before = (day >= _key(_months_before(after, 15))) & (day < _key(_months_before(after, 12)))
+    channels = sales.where(recent | before).groupBy("channel_key").agg(
+        F.sum(F.when(before, F.coalesce("net_sales", F.lit(0.0))).otherwise(0.0)).alias("net_sales_before"),
+        F.sum(F.when(recent, F.coalesce("net_sales", F.lit(0.0))).otherwise(0.0)).alias("net_sales_recent"))
+    total_before, total_recent = channels.agg(F.sum("net_sales_before"), F.sum("net_sales_recent")).first()
+    trend = F.lit(total_recent / total_before if total_before else None).cast("double")
+    compared = (channels.withColumn("expected_net_sales", F.col("net_sales_before") * trend)
+                .withColumn("shortfall", F.round(F.col("expected_net_sales") - F.col("net_sales_recent"), 2)))
+    labels = star.table("dim_channel").select("channel_key", "market", "order_region", "shipping_mode")
+    return rank_by_amount(compared, "shortfall", "_rank").join(labels, "channel_key", "left").select(
+        "channel_key", "market", "order_region", "shipping_mode", "net_sales_before", "net_sales_recent", "expected_net_sales",
+        "shortfall", F.when(F.col("shortfall").isNotNull(), F.col("_rank")).cast("long").alias("shortfall_rank"))

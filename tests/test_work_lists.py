@@ -28,6 +28,17 @@ def test_customers_with_fewer_orders_than_a_year_ago(spark):
     assert retention.customers_at_risk(spark, source, dt.date(2014, 1, 1)).count() == 0
 
 
+def test_channels_are_compared_with_their_own_last_year(spark):
+    rows = [item(1, 1, 1, "2016-04-01", 60, market="Africa"), item(2, 2, 1, "2016-06-30", 40), item(3, 3, 1, "2016-07-01", 99),
+            item(4, 4, 1, "2016-03-31", 99), item(5, 5, 1, "2017-04-01", 60, market="Africa"), item(6, 6, 1, "2017-06-30", 120),
+            item(7, 7, 1, "2017-05-01", 20, market="LATAM")]
+    source = write_source(spark, tempfile.mkdtemp(prefix="channels-"), rows)
+    found = {r.market: tuple(r)[4:] for r in retention.underperforming_channels(spark, source).collect()}
+    assert found == {"Africa": (60.0, 60.0, 120.0, 60.0, 1), "LATAM": (0.0, 20.0, 0.0, -20.0, 2), "Europe": (40.0, 120.0, 80.0, -40.0, 3)}
+    early = retention.underperforming_channels(spark, source, dt.date(2016, 6, 30)).collect()
+    assert early and {(r.expected_net_sales, r.shortfall, r.shortfall_rank) for r in early} == {(None, None, None)}
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_contract_rebates_of_markets_add_up_to_those_of_customers(spark, sf):
     markets = enrichment.customer_rebate_exposure(spark, data_dir(sf)).collect()
