@@ -32,6 +32,19 @@ def test_stopped_refresh_resumes_to_the_same_tables(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_a_table_is_built_without_writing_the_wide_ones_before_it(spark):
+    src, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="narrow-")
+    w = Warehouse(spark, src, root=root)
+    w.build(["product_physicals", "fact_sales"])
+    assert not w.store.exists("bronze") and not w.store.exists("silver")
+    # Products take no repaired place, so no correction is joined to their lines.
+    assert "Join" not in w.rows("silver").select("product_card_id", "product_name")._jdf.queryExecution().optimizedPlan().toString()
+    # A later session builds the rest with the same audit time.
+    later = Warehouse(spark, src, root=root)
+    times = [t.select("_ingest_ts").distinct().collect() for t in (w.table("fact_sales"), later.table("fact_fulfilment"), later.table("bronze"))]
+    assert len(times[0]) == 1 and times[0] == times[1] == times[2]
+
+
 def test_bronze_ingest_with_explicit_audit_values(spark):
     import datetime as dt
 
