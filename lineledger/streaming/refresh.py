@@ -102,10 +102,11 @@ class LiveTables:
         if "text_fixes" not in tables:
             tables["text_fixes"] = self._write("text_fixes", self.first_fixes.distinct(), run)
         fixes = self.releases.read_parts(tables["text_fixes"])
-        month = F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(0))
-        rows = silver(bronze, fixes).withColumns({"batch": F.lit(batch), "order_month": month})
-        # Lines of a month come together, and a large month is still written by several tasks.
-        added |= {"silver": self._write("silver", rows.hint("rebalance", "order_month"), run, units=True)}
+        # Lines of a month come together, and a large month is still written by several tasks. They move before the many
+        # forms of their texts are added.
+        together = bronze.withColumn("_month", _month(parse_timestamp(F.col("order_date_dateorders")))).hint("rebalance", "_month")
+        rows = silver(together, fixes).withColumns({"batch": F.lit(batch), "order_month": _month(F.col("order_date"))})
+        added |= {"silver": self._write("silver", rows, run, units=True)}
         cleaned = self._units("silver", added["silver"])
         added |= self._write_all({name: fact(cleaned, UNIT) for name, fact in FACTS.items()}, run, units=True)
         added["places"] = self._write("places", _places(cleaned), run)
@@ -194,6 +195,11 @@ class LiveTables:
         self.releases.publish(tables | self._write_all(chosen, run), json.dumps(state))
 
 
+def _month(time: Column) -> Column:
+    """The month as a number like 201701; 0 for lines without a time."""
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+
+
 def _places(cleaned: DataFrame) -> DataFrame:
     """Which spellings of countries and cities each unit holds, and whether an order goes there, not only a customer lives there."""
     spelled: list[Column] = [F.struct(F.lit(field).alias("field"), F.col(f"{c}_std").alias("bad_value"), F.lit(c.startswith("order")).alias("ordered"))
@@ -218,6 +224,7 @@ def take_new_lines(live: LiveTables, landing_dir: str, pattern: str = "order_lin
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take newly landed lines and corrections into all tables; the sales fact without its audit columns."""
     live = live_tables(spark, source_dir)
-    take_new_lines(live, source_dir.rstrip("/"))
+    # Corrections come first, so that new lines are repaired as they are taken and not written twice.
     live.correct(read_source(spark, source_dir, "text_fix_updates"))
+    take_new_lines(live, source_dir.rstrip("/"))
     return live.table("fact_sales").drop("_ingest_ts", "_batch_id")

@@ -9,7 +9,7 @@ import pytest
 from lineledger.plans.warehouse import Warehouse
 from lineledger.schemas import GOLD_TABLES
 from lineledger.sources.releases import Part, Releases, Table
-from lineledger.streaming.refresh import LiveTables, live_tables, take_new_lines
+from lineledger.streaming.refresh import LiveTables, incremental_refresh, live_tables, take_new_lines
 from tests.support import line, write_source
 
 PLACES = ["M�xico", "Per�", "Francia", "EE. UU.", " Espa�a ", None]
@@ -87,6 +87,15 @@ def test_a_stop_leaves_the_last_complete_state_and_the_batch_is_taken_once(spark
     assert {name: rows_of(live.table(name)) for name in full} == full
 
 
+def test_a_refresh_repairs_new_lines_as_it_takes_them(spark, tmp_path, full):
+    source = write_source(spark, str(tmp_path), made_up_lines(), FIXES, UPDATES)
+    incremental_refresh(spark, source)
+    live = live_tables(spark, source)
+    for name in ("silver", "fact_sales", "fact_fulfilment"):
+        assert len(os.listdir(f"{live.root}/{name}")) == 1, name
+    assert {name: rows_of(live.table(name)) for name in full} == full
+
+
 def test_corrections_rewrite_only_units_that_hold_a_changed_spelling(spark, tmp_path):
     lines = [line(i, i, i, f"2017-0{i}-05", "Same Day", 1, 1, 10.0, 0.0, 10.0, 1.0, 0, order_country=c, customer_city=t)
              for i, (c, t) in enumerate([("Per�", "Lima"), ("Francia", "Le�n"), ("Francia", "Lima")], 1)]
