@@ -23,8 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are 80% alike, keep the one with the smallest doc_id."""
     groups = ngram_join.similar_groups(docs, 5, Fraction(4, 5))
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    # A struct equals another with the same null, and one shuffle by it serves both the join and the copies.
+    first = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("_id")).distinct()
+    return docs.withColumn("_id", F.struct("doc_id")).join(first, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

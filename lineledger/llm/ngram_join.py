@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ PAIRS = ((0, 1), (0, 2), (1, 2))  # of the three partitions of a group
 BYTES = 5  # kept of a shingle's hash when sets are compared
 GROUP_ROWS = 100_000  # members of a pivot's group beyond which its shingles are split over several tasks
 BROADCAST_IDS = 1_000_000  # 16 MB; with more, texts are shuffled by their id
+LEAST_PAIRS = 20_000  # pairs that are compared at once, however few classes there are
+MOST_PARTS = 16  # in which pairs are compared, one after the other
 BAND_GROWTH = 1.6  # ratio of the sizes at which two neighbouring bands begin
 
 
@@ -179,6 +182,15 @@ def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> Dat
         run, "x long, y long, size int, apart int, linked boolean, difference array<long>")
 
 
+def _in_parts(pairs: DataFrame, classes: DataFrame) -> list[DataFrame]:
+    """``pairs`` cut by y, so that comparing one part ships about as many whole sets as there are classes.
+
+    A class may be in many pairs. If all were compared at once, its copies would fill the disks.
+    """
+    parts = min(MOST_PARTS, 1 + pairs.count() // max(LEAST_PAIRS, classes.count()))
+    return [pairs.where(F.pmod(F.xxhash64("y"), F.lit(parts)) == i) for i in range(parts)]
+
+
 class Unions:
     """Disjoint sets over 0, 1, 2 ..., to begin with those that share a label."""
 
@@ -354,15 +366,16 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     shared = saved(signed.join(common, "signature"), "shared")
     weight = shared.groupBy("set_id").agg(F.sum("classes").alias("weight"))
     pivots = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("y"))
-    pairs = (shared.join(pivots, "signature").select(F.col("set_id").alias("x"), "y").where("x != y").distinct())
+    pairs = saved(shared.join(pivots, "signature").select(F.col("set_id").alias("x"), "y").where("x != y").distinct(), "pairs")
 
-    compared = saved(_compared(pairs, classes, similarity), "compared")
-    links = compared.where("linked").select("x", "y")
+    compared = [saved(_compared(part, classes, similarity), "compared") for part in _in_parts(pairs, classes)]
+    links = reduce(DataFrame.unionByName, compared).where("linked").select("x", "y")
     components = connected_components(links, "x", "y")
     for opening in (True, False):
-        found = saved(_apart(compared, components, similarity, opening), "found")
-        checked = _compared(found.where("not certain").select("x", "y"), classes, similarity).where("linked")
-        more = saved(checked.select("x", "y").unionByName(found.where("certain").select("x", "y")), "links")
+        found = reduce(DataFrame.unionByName, [saved(_apart(part, components, similarity, opening), "found") for part in compared])
+        checked = [saved(_compared(part, classes, similarity).where("linked").select("x", "y"), "links")
+                   for part in _in_parts(found.where("not certain").select("x", "y").distinct(), classes)]
+        more = reduce(DataFrame.unionByName, checked, found.where("certain").select("x", "y"))
         if not more.isEmpty():
             components = saved(_merged(components, more), "components")
 

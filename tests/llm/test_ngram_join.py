@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+import corpus_pipeline
 from lineledger.llm import ngram_join
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -68,6 +69,36 @@ def test_split_groups_find_the_same_links(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == brute_force(rows, 5, Fraction(4, 5))
 
 
+def test_pairs_compared_in_parts_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LEAST_PAIRS", 10)
+    at_once, compare = [], ngram_join._compared
+    monkeypatch.setattr(ngram_join, "_compared", lambda pairs, *rest: at_once.append(pairs.count()) or compare(pairs, *rest))
+    draw = random.Random(4)
+    rows = []
+    for _ in range(12):
+        base = ["w%d" % draw.randrange(500) for _ in range(60)]
+        rows += [(len(rows) + i, edited(base, draw.randrange(7), draw), None) for i in range(12)]
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, SCHEMA), 5, Fraction(4, 5))
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == brute_force(rows, 5, Fraction(4, 5))
+    assert sum(n > 0 for n in at_once) > 3
+
+
+def test_one_text_of_each_group_is_kept_with_one_shuffle_of_texts(spark, monkeypatch):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A b c d e f", "x"), (3, "g h i j k l", "x"),
+            (None, "only here and nowhere else", "x"), (None, "g h i j k l", "x"), (4, None, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    groups = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (3, 3), (None, None), (None, 3), (4, 4)], "doc_id long, component_id long")
+    monkeypatch.setattr(ngram_join, "similar_groups", lambda *_: groups)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[i] for i in (0, 3, 4, 5, 6)}, key=str)
+        plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [line for line in plan if "Exchange hashpartitioning" in line and "text" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
