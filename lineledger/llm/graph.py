@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineledger.llm.tables import saved
+from lineledger.llm.tables import Versions
 
 
 def _edges(df: DataFrame, high: str, low: str) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     minimum is aggregated before the shuffle and its edges are joined back, never gathered in one row.
     The number of steps grows with the logarithm of the longest path.
     """
-    current = saved(_edges(edges.select(left, right).dropna(), left, right), "edges")
+    versions = Versions(edges.sparkSession, "edges")
+    current = versions.following(_edges(edges.select(left, right).dropna(), left, right))
     state = None
     while True:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         large = _edges(both.join(least, "u").where("v > u"), "v", "m")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m"))
-        current = saved(_edges(small, "v", "m"), "edges")
+        current = versions.following(_edges(small, "v", "m"))
         before, state = state, current.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if before == state:
             break

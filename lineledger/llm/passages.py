@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineledger.llm import words as W
-from lineledger.llm.tables import id_and_text, saved, sources
+from lineledger.llm.tables import id_and_text, saved, sources, working_tables
 
 RUN = 6  # words of a seed
 WINDOW = 6  # neighbouring runs of which one is a seed
@@ -274,21 +274,22 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     reach = max(RUN, least_words - WINDOW + 1)  # a seed begins among the first WINDOW words of every exact repeat
     found = docs.mapInArrow(lambda batches: _seeded(batches, reach), f"doc_id {kind}, at int, seed long, stretch int")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last")).where("source_id < _last").drop("_last")
-    rows = saved(found.join(shared, "seed"), "seeds")
-    origin = rows.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    whole = rows.where("stretch is not null")
-    holder = (whole.groupBy("seed", "stretch").agg(F.min(F.struct("doc_id", "at")).alias("_first"), F.max("doc_id").alias("_last"))
-              .where("_first.doc_id < _last").select("seed", "stretch", "_first"))
-    further = (whole.join(holder, ["seed", "stretch"]).where("doc_id > _first.doc_id and _first.doc_id > source_id")
-               .select("doc_id", F.col("_first.doc_id").alias("source_id"), "at", F.col("_first.at").alias("source_at")))
-    matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at").unionByName(further)
-    chained = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at")
-                    .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>"), "chains")
-    cut = chained.join(docs.select(F.col("doc_id").alias("source_id"), "text"), "source_id").select("doc_id", "source_id", "parts", "text").mapInArrow(
-        _source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>")
-    parts = saved(cut.join(docs, "doc_id").mapInArrow(
-        lambda batches: _aligned(batches, similarity), f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
-        .where((F.col("similarity") >= similarity) & (F.col("n_words") >= least_words)).distinct(), "parts")
+    with working_tables(docs.sparkSession) as working:
+        rows = working(found.join(shared, "seed"), "seeds")
+        origin = rows.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
+        whole = rows.where("stretch is not null")
+        holder = (whole.groupBy("seed", "stretch").agg(F.min(F.struct("doc_id", "at")).alias("_first"), F.max("doc_id").alias("_last"))
+                  .where("_first.doc_id < _last").select("seed", "stretch", "_first"))
+        further = (whole.join(holder, ["seed", "stretch"]).where("doc_id > _first.doc_id and _first.doc_id > source_id")
+                   .select("doc_id", F.col("_first.doc_id").alias("source_id"), "at", F.col("_first.at").alias("source_at")))
+        matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at").unionByName(further)
+        chained = working(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at")
+                        .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>"), "chains")
+        cut = chained.join(docs.select(F.col("doc_id").alias("source_id"), "text"), "source_id").select("doc_id", "source_id", "parts", "text").mapInArrow(
+            _source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>")
+        parts = saved(cut.join(docs, "doc_id").mapInArrow(
+            lambda batches: _aligned(batches, similarity), f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
+            .where((F.col("similarity") >= similarity) & (F.col("n_words") >= least_words)).distinct(), "parts")
 
     order = Window.partitionBy("doc_id").orderBy("first_word", "n_words", "source_id", "source_word")
     before = F.max(F.col("first_word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
