@@ -12,9 +12,12 @@ The steps:
 2. A class goes on only if some of its smallest shingle hashes occur in another class. A similar
    pair fails this with a probability below 1e-6, so it costs no links in practice and spares
    most of a corpus the signatures.
-3. Classes that share a signature are compared with one pivot of it: the class whose signatures
-   are shared most. This takes one comparison for each member, not one for each pair.
-4. Two members x and y of a pivot's group that are still apart may yet be similar. They differ
+3. Classes that share a signature are put together under one of them, their pivot: the class whose
+   signatures are shared most. A pivot's group is compared inside one task, which gives no more links
+   than connect what is similar. Similar sets share one of their rarest shingles, so only
+   these are looked up.
+4. A group too large for one task is compared with its pivot first, one comparison for each member.
+   Two members x and y that are still apart may yet be similar. They differ
    exactly where their differences from the pivot differ (what x adds, then what it lacks). Short
    differences are kept whole and settle it on the spot. Of long ones, the first elements tell which
    pairs may be similar, and these are compared in full: first only as many as could hold together
@@ -35,14 +38,15 @@ from pyspark.sql import functions as F
 
 from lineledger.llm import words as W
 from lineledger.llm.graph import connected_components
-from lineledger.llm.tables import id_and_text, saved, sources
+from lineledger.llm.tables import id_and_text, saved, sources, working_tables
 
 SKETCH = 16  # smallest shingle hashes of a class that are looked up in other classes
 PAIRS = ((0, 1), (0, 2), (1, 2))  # of the three partitions of a group
 BYTES = 5  # kept of a shingle's hash when sets are compared
-GROUP_ROWS = 100_000  # members of a pivot's group beyond which its shingles are split over several tasks
+GROUP_ROWS = 10_000  # members of a pivot's group beyond which its shingles are split over several tasks
+GROUP_SHINGLES = 5_000_000  # of all members together, beyond which one task doesn't hold a group
 BROADCAST_IDS = 1_000_000  # 16 MB; with more, texts are shuffled by their id
-LEAST_PAIRS = 20_000  # pairs that are compared at once, however few classes there are
+LEAST_PAIRS = 100_000  # pairs that are compared at once, however few classes there are
 MOST_PARTS = 16  # in which pairs are compared, one after the other
 BAND_GROWTH = 1.6  # ratio of the sizes at which two neighbouring bands begin
 
@@ -139,8 +143,8 @@ def _signed(similarity: Fraction):
                 sizes = np.array([len(x) for x in sets])
                 owner, signature = signatures(sizes, np.concatenate(([0], np.cumsum(sizes))), np.concatenate(sets), similarity)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(signature.view(np.int64)), pa.array(np.asarray(part["set_id"])[owner]),
-                ], ["signature", "set_id"])
+                    pa.array(signature.view(np.int64)), pa.array(np.asarray(part["set_id"])[owner]), pa.array(sizes[owner], pa.int32()),
+                ], ["signature", "set_id", "size"])
     return run
 
 
@@ -153,7 +157,7 @@ def _shared_elsewhere(profiles: DataFrame) -> DataFrame:
             .where("common * 4 >= n").select("set_id"))
 
 
-def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+def _differences(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs (x, y) with the size of x, in how many shingles they differ, these shingles, and whether they link.
 
     Of sets that differ in more than the size of x, only the first are kept: as many as a set similar to x must share some of.
@@ -182,12 +186,103 @@ def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> Dat
         run, "x long, y long, size int, apart int, linked boolean, difference array<long>")
 
 
+def _spans(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The values of all spans, one after the other."""
+    n = end - begin
+    return values[np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)]
+
+
+class Rarest:
+    """The holders of each element that have it among their rarest: as many as leave too few others for a similar set."""
+
+    def __init__(self, element: np.ndarray, owner: np.ndarray, bounds: np.ndarray, similarity: Fraction):
+        size = np.diff(bounds)
+        element = element[np.lexsort((element, owner))]
+        self.count = size + (-size * similarity.numerator) // similarity.denominator + 1
+        self.element, self.bounds = element, bounds
+        first = np.arange(len(element)) - bounds[owner] < self.count[owner]
+        order = np.argsort(element[first], kind="stable")
+        self.holder = owner[first][order]
+        self.begin = np.searchsorted(element[first][order], np.arange(element.max(initial=0) + 2))
+
+    def of(self, x: int) -> np.ndarray:
+        return self.element[self.bounds[x] : self.bounds[x] + self.count[x]]
+
+
+def spanning_links(values: np.ndarray, bounds: np.ndarray, similarity: Fraction) -> list[tuple[int, int]]:
+    """Links that connect all similar sets, given as flat values with bounds; fewer than there are sets.
+
+    Of two similar sets, each has one of their common elements among its rarest, so beyond the first set only holders of these are compared.
+    """
+    size, n = np.diff(bounds), len(bounds) - 1
+    owner = np.repeat(np.arange(n), size)
+    _, element, holders = np.unique(values, return_inverse=True, return_counts=True)
+    rank = np.empty(len(holders), np.int32)
+    rank[np.argsort(holders, kind="stable")] = np.arange(len(holders), dtype=np.int32)
+    element = rank[element]
+    own, component, links, rare = np.zeros(len(holders), np.uint8), np.arange(n), [], None
+    for x in range(n):
+        apart = component[x + 1 :] != component[x]
+        if x and apart.any():
+            rare = rare or Rarest(element, owner, bounds, similarity)
+            near = np.zeros(n, bool)
+            near[_spans(rare.holder, rare.begin[rare.of(x)], rare.begin[rare.of(x) + 1])] = True
+            apart &= near[x + 1 :]
+        other = x + 1 + np.flatnonzero(apart)
+        small, large = np.minimum(size[other], size[x]), np.maximum(size[other], size[x])
+        other = other[small * similarity.denominator >= large * similarity.numerator]
+        if not len(other):
+            continue
+        own[element[bounds[x] : bounds[x + 1]]] = 1
+        starts = np.cumsum(size[other]) - size[other]
+        shared = np.add.reduceat(own[_spans(element, bounds[other], bounds[other + 1])], starts, dtype=np.int64)
+        own[element[bounds[x] : bounds[x + 1]]] = 0
+        linked = other[shared * similarity.denominator >= (size[x] + size[other] - shared) * similarity.numerator]
+        joined, first = np.unique(component[linked], return_index=True)
+        links += [(x, y) for y in linked[first].tolist()]
+        component[np.isin(component, joined)] = component[x]
+    return links
+
+
+def _by_group(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[pa.Table]:
+    """The rows of each group in one table. They come sorted by group; the last group of a batch waits for the next."""
+    kept: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        key = np.stack([np.asarray(batch[name]).astype(np.int64) for name in names], axis=1)
+        cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            if high > low:
+                if kept and tuple(key[low]) != last:
+                    yield pa.Table.from_batches(kept)
+                    kept = []
+                kept.append(batch.slice(low, high - low))
+                last = tuple(key[low])
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def _compared(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links (x, y) that connect the similar members x of each group y; a group is held by one task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _by_group(batches, "y"):
+            x = group["x"].to_numpy()
+            pivot_first = np.argsort(x != group["y"].to_numpy(), kind="stable")
+            sets = group["shingles"].take(pa.array(pivot_first)).to_pylist()
+            bounds = np.concatenate(([0], np.cumsum([len(s) // BYTES for s in sets])))
+            links = np.array(spanning_links(_unpacked(b"".join(sets)), bounds, similarity), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(x[pivot_first[links[:, 0]]]), pa.array(x[pivot_first[links[:, 1]]])], ["x", "y"])
+
+    return (pairs.join(classes.withColumnRenamed("set_id", "x"), "x").select("y", "x", "shingles")
+            .repartition("y").sortWithinPartitions("y").mapInArrow(run, "x long, y long"))
+
+
 def _in_parts(pairs: DataFrame, classes: DataFrame) -> list[DataFrame]:
-    """``pairs`` cut by y, so that comparing one part ships about as many whole sets as there are classes.
+    """``pairs`` cut by y, so that comparing one part ships about half as many whole sets as there are classes.
 
     A class may be in many pairs. If all were compared at once, its copies would fill the disks.
     """
-    parts = min(MOST_PARTS, 1 + pairs.count() // max(LEAST_PAIRS, classes.count()))
+    parts = min(MOST_PARTS, 1 + pairs.count() // max(LEAST_PAIRS, classes.count() // 2))
     return [pairs.where(F.pmod(F.xxhash64("y"), F.lit(parts)) == i) for i in range(parts)]
 
 
@@ -289,8 +384,7 @@ class Group:
 
 def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction, opening: bool) -> DataFrame:
     """Pairs (x, y, certain) of a pivot's group in different components that are or may be similar."""
-    def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
+    def pairs(table: pa.Table) -> pa.RecordBatch:
         read = lambda name: table[name].to_numpy().astype(np.int64)
         sets = [np.asarray(x.values) for x in table["difference"]]
         x = read("x")
@@ -301,21 +395,8 @@ def _apart(compared: DataFrame, components: DataFrame, similarity: Fraction, ope
                                           ["x", "y", "certain"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group; the last group of a batch waits for the next."""
-        kept: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            key = np.stack([np.asarray(batch["y"]), np.asarray(batch["part"]).astype(np.int64)], axis=1)
-            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                if high > low:
-                    if kept and tuple(key[low]) != last:
-                        yield pairs(kept)
-                        kept = []
-                    kept.append(batch.slice(low, high - low))
-                    last = tuple(key[low])
-        if kept:
-            yield pairs(kept)
+        for group in _by_group(batches, "y", "part"):
+            yield pairs(group.combine_chunks())
 
     members = (compared.join(components.withColumnRenamed("node", "x"), "x", "left")
                .withColumn("component", F.coalesce("component", "x")))
@@ -338,6 +419,46 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return known.join(names, "component", "left").select("node", F.coalesce("_name", "component").alias("component"))
 
 
+def _with_large_groups(components: DataFrame, pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """``components`` after the links in groups that no single task could hold."""
+    with working_tables(pairs.sparkSession) as working:
+        compared = [working(_differences(part, classes, similarity), "differences") for part in _in_parts(pairs.where("x != y"), classes)]
+        components = saved(_merged(components, reduce(DataFrame.unionByName, compared).where("linked").select("x", "y")), "components")
+        for opening in (True, False):
+            found = reduce(DataFrame.unionByName, [working(_apart(part, components, similarity, opening), "found") for part in compared])
+            checked = [working(_differences(part, classes, similarity).where("linked").select("x", "y"), "links")
+                       for part in _in_parts(found.where("not certain").select("x", "y").distinct(), classes)]
+            more = reduce(DataFrame.unionByName, checked, found.where("certain").select("x", "y"))
+            if not more.isEmpty():
+                components = saved(_merged(components, more), "components")
+    return components
+
+
+def _components(docs: DataFrame, profiles: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """(node, component) for the classes that are similar to another."""
+    with working_tables(docs.sparkSession) as working:
+        alive = working(_shared_elsewhere(profiles), "alive")
+        chosen = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("chosen")).join(alive, "set_id")
+                  .select("chosen", F.col("set_id").alias("wanted")))
+        if alive.count() <= BROADCAST_IDS:
+            chosen = F.broadcast(chosen)
+        classes = working(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"])).select("wanted", "text")
+                          .mapInArrow(_classes(width), "set_id long, shingles binary"), "classes")
+
+        signed = classes.mapInArrow(_signed(similarity), "signature long, set_id long, size int")
+        common = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        shared = working(signed.join(common, "signature"), "shared")
+        weight = shared.groupBy("set_id").agg(F.sum("classes").alias("weight"))
+        pivots = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("y"))
+        pairs = working(shared.join(pivots, "signature").select(F.col("set_id").alias("x"), "y", "size").distinct(), "pairs")
+
+        large = working(pairs.groupBy("y").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+                        .where((F.col("n") > GROUP_ROWS) | (F.col("shingles") > GROUP_SHINGLES)).select("y"), "large")
+        links = [working(_compared(part, classes, similarity), "links") for part in _in_parts(pairs.join(large, "y", "left_anti"), classes)]
+        components = connected_components(reduce(DataFrame.unionByName, links), "x", "y")
+        return components if large.isEmpty() else _with_large_groups(components, pairs.join(large, "y", "left_semi"), classes, similarity)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5),
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, set_id, component_id) for every row of ``docs``.
@@ -353,32 +474,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction = Fract
     docs = id_and_text(docs, id_col, text_col)
     kind = dict(docs.dtypes)["doc_id"]
     profiles = saved(docs.mapInArrow(_profiles(width), f"doc_id {kind}, n_shingles long, set_id long, sketch array<long>"), "profiles")
-    alive = saved(_shared_elsewhere(profiles), "alive")
-    chosen = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("chosen")).join(alive, "set_id")
-              .select("chosen", F.col("set_id").alias("wanted")))
-    if alive.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    classes = saved(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"])).select("wanted", "text")
-                    .mapInArrow(_classes(width), "set_id long, shingles binary"), "classes")
-
-    signed = classes.mapInArrow(_signed(similarity), "signature long, set_id long")
-    common = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    shared = saved(signed.join(common, "signature"), "shared")
-    weight = shared.groupBy("set_id").agg(F.sum("classes").alias("weight"))
-    pivots = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("y"))
-    pairs = saved(shared.join(pivots, "signature").select(F.col("set_id").alias("x"), "y").where("x != y").distinct(), "pairs")
-
-    compared = [saved(_compared(part, classes, similarity), "compared") for part in _in_parts(pairs, classes)]
-    links = reduce(DataFrame.unionByName, compared).where("linked").select("x", "y")
-    components = connected_components(links, "x", "y")
-    for opening in (True, False):
-        found = reduce(DataFrame.unionByName, [saved(_apart(part, components, similarity, opening), "found") for part in compared])
-        checked = [saved(_compared(part, classes, similarity).where("linked").select("x", "y"), "links")
-                   for part in _in_parts(found.where("not certain").select("x", "y").distinct(), classes)]
-        more = reduce(DataFrame.unionByName, checked, found.where("certain").select("x", "y"))
-        if not more.isEmpty():
-            components = saved(_merged(components, more), "components")
-
+    components = _components(docs, profiles, width, similarity)
     group = profiles.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(
         components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = group.groupBy("component").agg(F.min("least").alias("component_id"))

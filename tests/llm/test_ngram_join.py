@@ -1,8 +1,10 @@
 """Groups of similar texts against a comparison of all pairs."""
 
+import os
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -126,3 +128,34 @@ def test_short_differences_settle_links_on_the_spot(spark):
     for opening in (True, False):
         found = ngram_join._apart(compared, none, Fraction(4, 5), opening).collect()
         assert len(found) == 299 and all(r.certain and r.y < 300 for r in found)
+
+
+def test_a_groups_links_are_found_in_one_task_and_span_it(spark):
+    """Made-up sets: two kinds of near copies that share half of their shingles, and sets at all distances from them."""
+    draw = np.random.default_rng(5)
+    kinds = [np.arange(100), np.arange(50, 150)]
+    sets = []
+    for i in range(300):
+        base = kinds[i % 2]
+        changes = draw.integers(0, 9 if i % 10 else 30)
+        sets.append(set(draw.permutation(base)[changes:].tolist()) | set(draw.integers(1_000, 9_000, changes).tolist()))
+    packed = [(i, ngram_join._packed(np.sort(np.array(list(s), np.uint64) << np.uint64(24)))) for i, s in enumerate(sets)]
+    classes = spark.createDataFrame(packed, "set_id long, shingles binary")
+    links = [tuple(r) for r in ngram_join._compared(classes.selectExpr("set_id as x", "7L as y"), classes, Fraction(4, 5)).collect()]
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 5 * len(a & b) >= 4 * len(a | b)}
+    assert set(links) <= similar
+    components = [ngram_join.Unions(np.arange(300)) for _ in range(2)]
+    assert all(components[0].join(x, y) for x, y in links)
+    for x, y in similar:
+        components[1].join(x, y)
+    parts = [{frozenset(np.flatnonzero(c.all() == root).tolist()) for root in set(c.all().tolist())} for c in components]
+    assert parts[0] == parts[1] and 2 < len(parts[0]) < 100
+
+
+def test_only_what_the_groups_need_stays_on_disk(spark, work_dir):
+    text = " ".join("w%d" % i for i in range(60))
+    docs = spark.createDataFrame([(i, f"{text} {i}", None) for i in range(9)], SCHEMA)
+    before = set(os.listdir(f"{work_dir}/llm")) if os.path.exists(f"{work_dir}/llm") else set()
+    groups = ngram_join.similar_groups(docs)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(f"{work_dir}/llm")) - before}
+    assert left == {"profiles", "edges"} and {r.component_id for r in groups.collect()} == {0}
