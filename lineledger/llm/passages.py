@@ -273,9 +273,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     kind = dict(docs.dtypes)["doc_id"]
     reach = max(RUN, least_words - WINDOW + 1)  # a seed begins among the first WINDOW words of every exact repeat
     found = docs.mapInArrow(lambda batches: _seeded(batches, reach), f"doc_id {kind}, at int, seed long, stretch int")
-    shared = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("_last")).where("source_id < _last").drop("_last")
+    # Seeds are many and most are in one document only, so they are shuffled once.
+    same = Window.partitionBy("seed")
+    shared = found.withColumns({"source_id": F.min("doc_id").over(same), "_last": F.max("doc_id").over(same)}).where("source_id < _last").drop("_last")
     with working_tables(docs.sparkSession) as working:
-        rows = working(found.join(shared, "seed"), "seeds")
+        rows = working(shared, "seeds")
         origin = rows.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
         whole = rows.where("stretch is not null")
         holder = (whole.groupBy("seed", "stretch").agg(F.min(F.struct("doc_id", "at")).alias("_first"), F.max("doc_id").alias("_last"))
@@ -285,8 +287,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         matches = rows.where("doc_id > source_id").join(origin, "seed").select("doc_id", "source_id", "at", "source_at").unionByName(further)
         chained = working(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at")
                         .mapInArrow(_chained, f"doc_id {kind}, source_id {kind}, parts array<int>"), "chains")
-        cut = chained.join(docs.select(F.col("doc_id").alias("source_id"), "text"), "source_id").select("doc_id", "source_id", "parts", "text").mapInArrow(
-            _source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>")
+        # Texts are shuffled by source and then by document; written in between, the disk holds only one of the two.
+        cut = working(chained.join(docs.select(F.col("doc_id").alias("source_id"), "text"), "source_id").select("doc_id", "source_id", "parts", "text")
+                      .mapInArrow(_source_words, f"doc_id {kind}, source_id {kind}, parts array<int>, begins int, there array<int>"), "source-words")
         parts = saved(cut.join(docs, "doc_id").mapInArrow(
             lambda batches: _aligned(batches, similarity), f"doc_id {kind}, source_id {kind}, first_word int, n_words int, source_word int, similarity double")
             .where((F.col("similarity") >= similarity) & (F.col("n_words") >= least_words)).distinct(), "parts")

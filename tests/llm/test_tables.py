@@ -2,7 +2,7 @@
 
 import os
 
-from lineledger.llm import passages
+from lineledger.llm import passages, tables
 from lineledger.llm.graph import connected_components
 
 
@@ -26,3 +26,12 @@ def test_only_the_last_edges_of_connected_components_stay(spark, work_dir):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
     names, rows = left_by(work_dir, lambda: connected_components(edges, "a", "b"))
     assert names == ["edges"] and {(r.node, r.component) for r in rows} == {(i, 0) for i in range(21)}
+
+
+def test_texts_are_searched_for_seeds_once_and_shuffled_once_a_step(spark, monkeypatch):
+    plans, write = {}, tables._written
+    monkeypatch.setattr(tables, "_written", lambda df, name: plans.update({name: df._jdf.queryExecution().optimizedPlan().toString()}) or write(df, name))
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
+    assert passages.repeated_passages(docs).count() == 0
+    assert plans["seeds"].count("MapInArrow") == 1
+    assert plans["parts"].count("Join") == plans["source-words"].count("Join") == 1
