@@ -5,7 +5,10 @@ import tempfile
 
 import pytest
 
+from lineledger.operators.silver import silver
+from lineledger.operators.star import channel_key, geo_key
 from lineledger.plans import checks, layers
+from lineledger.plans.warehouse import Warehouse
 from tests.support import line, write_source
 
 
@@ -62,3 +65,20 @@ def test_validation_report(spark, source):
     assert (v.raw_rows, v.silver_rows, v.null_order_ts, v.null_ship_ts) == (4, 4, 1, 2)
     assert v.distinct_order_items == 3
     assert v.corrupt_before == 2 and v.corrupt_after == 1
+
+
+def test_texts_are_worked_out_once_per_spelling(spark, source):
+    # Made-up lines: missing texts, and one city that stands in two countries.
+    texts = {"market": [None, " Europe ", "Europe"], "order_country": ["M�xico", None, "EE. UU."], "order_city": ["San Jos�", "San Jos�", None]}
+    lines = [line(i, i, i, "2017-01-02", "Same Day", 1, 1, 10, 0, 10, 1, 0, **{c: t[i % 3] for c, t in texts.items()}) for i in range(9)]
+    fixes = [("country", "M�xico", "Mexico"), ("city", "San Jos�", "San José")]
+    w = Warehouse(spark, write_source(spark, tempfile.mkdtemp(prefix="spellings-"), lines, fixes=fixes), root=tempfile.mkdtemp(prefix="spellings-"))
+    each = silver(w.rows("bronze"), w.table("text_fixes"))
+    assert w.row_count("order_place_spellings") == 3
+    for small in (True, False):
+        known = {name: (table, small) for name, (table, _) in w.known_spellings().items()}
+        found = silver(w.rows("bronze"), w.table("text_fixes"), known)
+        assert found.columns == each.columns and found.count() == 9
+        assert found.exceptAll(each).isEmpty() and each.exceptAll(found).isEmpty()
+    # No text of a line is searched for the keys of a fact.
+    assert "regexp_replace" not in w.rows("silver").select(geo_key(), channel_key())._jdf.queryExecution().optimizedPlan().toString()
