@@ -33,3 +33,12 @@ def test_a_large_file_without_line_breaks_in_cells_is_read_by_many_tasks(spark,
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_checksum_tells_near_values_apart(spark):
+    from lineledger.plans.layers import _checksum
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", "\u0000", 0.0), ("a", None, -0.0), ("a", None, None)]
+    sums = [_checksum(spark.createDataFrame([r], "x string, y string, z double")) for r in rows]
+    assert len(set(sums)) == len(rows)
+    turned = [_checksum(spark.createDataFrame(some, "x string, y string, z double")) for some in (rows, rows[::-1])]
+    assert turned[0] == turned[1]
